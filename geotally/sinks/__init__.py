@@ -1,0 +1 @@
+"""Writers: topics, keyed tables, time-series points, overwritten tables."""
