@@ -125,6 +125,12 @@ def top_locations_per_batch(spark: SparkSession, tables_dir: str, n: int = 2) ->
     return ranking.top_changed_per_batch(update_mode_visits(spark, tables_dir), n)
 
 
+def top_locations_per_batch_job(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    """The rows the batch-top-visits job writes as points, one replay at a
+    time: per 10-second trigger interval, the two largest changed counts."""
+    return top_locations_per_batch(spark, tables_dir, n)
+
+
 def late_row_revisions(spark: SparkSession, tables_dir: str,
                        delay_seconds: float = 600.0) -> DataFrame:
     """Late stamped rows: each revises an old window without a watermark;
