@@ -28,13 +28,19 @@ def start(writer: DataStreamWriter, name: str, checkpoint: str,
     return writer.start()
 
 
-def run_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query ends; on the first failure stop all and raise."""
+def run_all(spark: SparkSession, queries: list[StreamingQuery],
+            poll_seconds: float = 1.0) -> None:
+    """Wait until every query ends; on the first failure stop all and raise.
+
+    Only the given queries are watched, so a failure of an unrelated query
+    in the same session does not stop these.
+    """
     try:
         while any(q.isActive for q in queries):
-            # raises StreamingQueryException when a query failed
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+            for query in queries:
+                if query.isActive:
+                    # raises StreamingQueryException when the query failed
+                    query.awaitTermination(poll_seconds)
         for query in queries:
             if query.exception() is not None:
                 raise RuntimeError(f"streaming query {query.name} failed") from query.exception()
