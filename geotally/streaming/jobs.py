@@ -99,11 +99,12 @@ def batch_top_visits_job(records: DataFrame, opts: JobOptions, n: int = 2,
     visits = metrics.location_visits(stamped_input(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        top = rank_batch(batch, n, by_window=False).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint"))
+        top = (rank_batch(batch, n, by_window=False)
+               .withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
+               .withColumn("batch_start", F.current_timestamp()))
         top.persist()
         try:
-            write_keyed(top, f"{opts.out_root}/{name}/rows", batch_id, ["batch_id", "rank"],
+            write_keyed(top, f"{opts.out_root}/{name}/rows", batch_id, ["micro_batch", "rank"],
                         writer=opts.keyed_writer)
             write_points(points(top, "top_n_locations_v2", ["location_id"], ["num_visits"],
                                 integer_fields=("num_visits",)),
@@ -188,3 +189,30 @@ def arrival_top_locations_job(records: DataFrame, opts: JobOptions,
     return _plain_job(records, opts, "top_n_locations",
                       lambda r: metrics.location_visits(r, time_col="broker_time"),
                       ["window_start", "rank"], rank=n)
+
+
+# --- watching and pacing ------------------------------------------------------
+
+def topic_dump_job(records: DataFrame, opts: JobOptions,
+                   name: str = "topic_dump") -> StreamingQuery:
+    """Print every record of a topic as it arrives, decoded as text."""
+    from geotally.operators.messages import decode_messages
+    from geotally.sinks.console import console_stream
+    lines = decode_messages(records).select("partition", "offset", "broker_time", "line")
+    return _start(console_stream(lines), name, opts)
+
+
+def paced_ingest_job(records: DataFrame, opts: JobOptions,
+                     name: str = "paced_ingest") -> StreamingQuery:
+    """Record which micro-batch read each record.
+
+    The cap per micro-batch is set on the source (``stream_topic`` with
+    ``max_records_per_trigger`` for a broker, ``max_files_per_trigger``
+    for files) and the trigger in ``opts``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.select("topic", "partition", "offset",
+                      F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").parquet(f"{opts.out_root}/{name}/batch-{batch_id}"))
+
+    return _start(records.writeStream.foreachBatch(write), name, opts)
