@@ -2,9 +2,10 @@
 
 Spark's casts accept more than a check-in feed should: ``NaN`` and
 ``Infinity`` become doubles, and a cast is not told which integer width the
-field has.  Each helper first validates the text with a regular expression,
-then casts with ``try_cast`` so a value out of range yields null instead of
-failing the job.  Surrounding white space is allowed.
+field has.  Each helper first validates the text with a regular expression (a match
+test, no extraction), then casts the text itself with ``try_cast``, which
+trims surrounding white space and yields null for a value out of range
+instead of failing the job.
 """
 
 from __future__ import annotations
@@ -19,22 +20,17 @@ INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
-def _matched(text: Column, pattern: str) -> Column:
-    # regexp_extract gives '' when the pattern does not match
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-
-
 def parse_long(text: Column) -> Column:
     """Text to a 64-bit integer; null when it is not one or out of range."""
-    return _matched(text, INTEGER_PATTERN).try_cast("bigint")
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def parse_int(text: Column) -> Column:
     """Text to a 32-bit integer; null when it is not one or out of range."""
-    return _matched(text, INTEGER_PATTERN).try_cast("int")
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 
 def parse_double(text: Column) -> Column:
     """Decimal text to a double; null for other text and for overflow."""
-    value = _matched(text, DECIMAL_PATTERN).try_cast("double")
-    return F.when(F.abs(value) != F.lit(float("inf")), value)
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) != F.lit(float("inf"))), value)
