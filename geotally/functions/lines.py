@@ -36,13 +36,24 @@ def encode_checkin_line(user_id: Column, check_in_time: Column, latitude: Column
 
 
 def escape_tag(value: Column) -> Column:
-    """Line-protocol tag value: a backslash before each comma, space or '='."""
-    return F.regexp_replace(value, r"([, =])", r"\\$1")
+    """Line-protocol tag value: a backslash before each comma, space or '='.
+
+    Literal replacements (no regular expression); the inserted backslashes
+    are not themselves replaced.
+    """
+    for ch in (",", " ", "="):
+        value = F.replace(value, F.lit(ch), F.lit("\\" + ch))
+    return value
 
 
 def fixed6(value: Column) -> Column:
-    """A number with exactly six digits after the decimal point."""
-    return value.cast("decimal(38,6)").cast("string")
+    """A number with exactly six digits after the decimal point.
+
+    Rendered through ``decimal(18,6)``: twelve integer digits hold any
+    value derived from 32-bit integers, and at that precision Spark keeps
+    decimals in a long, which is several times cheaper than wide decimals.
+    """
+    return value.cast("decimal(18,6)").cast("string")
 
 
 def integer_field(value: Column) -> Column:
@@ -72,9 +83,12 @@ def point_line(measurement: str, tags: list[tuple[str, Column]],
         for name, v in fields
     ]
     field_text = F.concat_ws(",", *field_parts)
+    has_field = F.lit(False)
+    for _, v in fields:
+        has_field = has_field | v.isNotNull()
     line = F.concat(
         F.concat_ws(",", F.lit(measurement), *tag_parts),
         F.lit(" "), field_text,
         F.lit(" "), epoch_nanos(time).cast("string"),
     )
-    return F.when(field_text != "", line)
+    return F.when(has_field, line)
