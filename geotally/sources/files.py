@@ -1,29 +1,45 @@
 """Check-in CSV export files on storage.
 
 ``read_export_files`` turns a folder of export files into the line table
-every export operator works on: ``file_path, line_number, line``.  Each
-file is read whole by one task (export files are bounded in size), which
-is what gives exact 1-based line numbers; the files themselves are spread
-over all tasks.
+every export operator works on: ``file_path, line_number, line``.
+
+Files are read with Spark's splittable line reader, so a single large
+export is spread over many tasks like any other input.  Exact 1-based line
+numbers come from the split layout: each row's position inside its split
+(from ``monotonically_increasing_id``, consecutive within a task) plus the
+number of lines in the file's earlier splits, a running sum over a table
+with one row per split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geotally.operators.joins import small_side
+
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every file under ``path``, with its number.
 
-    Lines are split at ``\\n``; a carriage return before it stays part of
-    the line, and the empty piece after a final newline is not a line.
+    Lines end at ``\\n`` only; a carriage return before it stays part of the
+    line (the parsers remove it), and a final newline does not start an
+    empty last line.  The line reader drops a byte-order mark at the very
+    start of a file.
     """
-    files = (spark.read.text(path, wholetext=True)
+    lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.col("_metadata.file_path").alias("file_path"),
-                     F.col("value").alias("text")))
-    body = F.when(F.col("text").endswith("\n"),
-                  F.expr("substring(text, 1, length(text) - 1)")).otherwise(F.col("text"))
-    return (files.where(F.length("text") > 0)
-            .select("file_path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-            .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line"))
+                     F.col("_metadata.file_block_start").alias("_split"),
+                     F.monotonically_increasing_id().alias("_row"),
+                     F.col("value").alias("line")))
+    splits = lines.groupBy("file_path", "_split").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first_row"))
+    earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    bases = splits.select("file_path", "_split", "_first_row",
+                          F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_base"))
+    return (lines.join(small_side(bases), ["file_path", "_split"])
+            .select("file_path",
+                    (F.col("_base") + F.col("_row") - F.col("_first_row") + 1)
+                    .cast("bigint").alias("line_number"),
+                    "line"))

@@ -33,10 +33,17 @@ def export_folder(sf001, tmp_path_factory):
 
 def test_export_files_read_back_line_by_line(spark, sf001, export_folder):
     folder, names = export_folder
-    got = read_export_files(spark, folder).toPandas()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_export_files(spark, folder).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     got["file_path"] = got.file_path.map(os.path.basename)
     expected = pd.read_parquet(f"{sf001}/dump_lines.parquet")
     expected["file_path"] = expected.file_path.map(names)
+    # the line reader drops a byte-order mark at the start of a file
+    first = expected.line_number == 1
+    expected.loc[first, "line"] = expected.loc[first, "line"].str.lstrip("\ufeff")
     key = ["file_path", "line_number"]
     merged = got.merge(expected, on=key, how="outer", suffixes=("_got", "_want"), indicator=True)
     assert (merged["_merge"] == "both").all()
