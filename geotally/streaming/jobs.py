@@ -22,7 +22,7 @@ and fails loudly when any of them fails.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +48,10 @@ class JobOptions:
     point_sender: Callable | None = None
     keyed_writer: Callable[[DataFrame], None] | None = None
     print_results: bool = True
-    extra: dict = field(default_factory=dict)
+    # Stamped-topic jobs keep every window open by default, so a late row
+    # revises its window however old; a delay such as "30 minutes" bounds
+    # the state and drops rows for windows that ended before the watermark.
+    watermark_delay: str | None = None
 
 
 def _start(writer, name: str, opts: JobOptions) -> StreamingQuery:
@@ -73,10 +76,14 @@ def _rows_and_points(name: str, opts: JobOptions, keys: list[str], measurement:
 
 # --- stamped topic ------------------------------------------------------------
 
+def _stamped(records: DataFrame, opts: JobOptions) -> DataFrame:
+    return with_watermark(stamped_input(records), "time_stamp", opts.watermark_delay)
+
+
 def window_stats_job(records: DataFrame, opts: JobOptions,
                      name: str = "user_location_stats") -> StreamingQuery:
     """Mean, min and max time spent per user and location per window."""
-    stats = metrics.user_location_stats(stamped_input(records))
+    stats = metrics.user_location_stats(_stamped(records, opts))
     write = _rows_and_points(name, opts, ["window_start", "user_id", "location_id"],
                              "statistics_3", ["location_id", "user_id"],
                              ["avg_time_spent", "min_time_spent", "max_time_spent"])
@@ -86,7 +93,7 @@ def window_stats_job(records: DataFrame, opts: JobOptions,
 def distinct_users_job(records: DataFrame, opts: JobOptions,
                        name: str = "distinct_users") -> StreamingQuery:
     """Approximate distinct users per location per window."""
-    users = metrics.location_distinct_users(stamped_input(records))
+    users = metrics.location_distinct_users(_stamped(records, opts))
     write = _rows_and_points(name, opts, ["window_start", "location_id"], "dist_users",
                              ["location_id"], ["distinct_users"],
                              integer_fields=("distinct_users",))
@@ -96,7 +103,7 @@ def distinct_users_job(records: DataFrame, opts: JobOptions,
 def batch_top_visits_job(records: DataFrame, opts: JobOptions, n: int = 2,
                          name: str = "batch_top_visits") -> StreamingQuery:
     """After each batch, the ``n`` largest changed (window, location) counts."""
-    visits = metrics.location_visits(stamped_input(records))
+    visits = metrics.location_visits(_stamped(records, opts))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         top = (rank_batch(batch, n, by_window=False)
