@@ -142,3 +142,69 @@ def test_failed_query_is_surfaced(spark, tmp_path):
     with pytest.raises(Exception):
         run_all(spark, [ok, bad])
     assert not ok.isActive and not bad.isActive
+
+
+def _plain_records(spark, folder, batches):
+    """Plain-topic records, one file per micro-batch; broker time = second."""
+    os.makedirs(folder, exist_ok=True)
+    offset = 0
+    for i, batch in enumerate(batches):
+        rows = []
+        for sec, line in batch:
+            rows.append(("checkins-plain", 0, offset, BASE + dt.timedelta(seconds=sec), 0, None,
+                         line.encode()))
+            offset += 1
+        frame = spark.createDataFrame(
+            rows, "topic string, partition int, offset long, timestamp timestamp, "
+                  "timestampType int, key binary, value binary").toPandas()
+        frame["timestamp"] = pd.to_datetime(frame["timestamp"]).dt.tz_localize("UTC")
+        path = f"{folder}/batch-{i}.parquet"
+        frame.to_parquet(path, coerce_timestamps="us", allow_truncated_timestamps=True)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+
+
+def test_plain_topic_job_emits_closed_windows_and_keeps_rejects(spark, tmp_path):
+    from geotally.sinks.keyed import read_keyed
+    from geotally.sources.topic import stream_topic
+    from geotally.streaming import jobs
+    # made-up plain-topic lines: two windows of location A, a bad number
+    batches = [[(1, "1,t,1.0,2.0,A,9"), (2, "2,t,1.0,2.0,A,100"), (3, "3,t,1.0,2.0,B,abc")],
+               [(12, "1,t,1.0,2.0,A,5")],
+               [(25, "4,t,1.0,2.0,C,1")]]
+    src = str(tmp_path / "src")
+    _plain_records(spark, src, batches)
+    opts = jobs.JobOptions(out_root=str(tmp_path / "out"), checkpoint_root=str(tmp_path / "ck"),
+                           available_now=True, print_results=False)
+    records = stream_topic(spark, "checkins-plain", path=src, max_files_per_trigger=1)
+    from geotally.streaming.runner import run_all
+    run_all(spark, jobs.arrival_min_max_job(records, opts))
+    table = {r.location_id: (r.max, r.min, int((r.window_start - BASE).total_seconds()))
+             for r in read_keyed(spark, f"{opts.out_root}/min_max/table", ["location_id"]).collect()}
+    # windows 0 and 10 closed (watermark 25 s); window 20 is still open
+    assert table == {"A": (5, 5, 10)}
+    rejected = spark.read.parquet(f"{opts.out_root}/min_max/rejected").collect()
+    assert [(r.offset, r.reason) for r in rejected] == [(2, "bad_time_spent")]
+
+
+def test_stamped_job_watermark_drops_late_rows(spark, tmp_path):
+    from geotally.sinks.keyed import read_keyed
+    from geotally.sources.topic import stream_topic
+    from geotally.streaming import jobs
+
+    def line(loc, sec):
+        stamp = (BASE + dt.timedelta(seconds=sec)).strftime("%Y-%m-%d %H:%M:%S")
+        return f"1,2024-01-01T00:00:00Z,1.0,2.0,{loc},10,{stamp}"
+
+    src = str(tmp_path / "src")
+    _plain_records(spark, src, [[(i, line(loc, sec)) for i, (loc, sec) in enumerate(b)]
+                                for b in [[("A", 1), ("A", 2)], [("D", 35)], [("D", 36)], [("A", 7)]]])
+    for delay, expected_a in ((None, 3), ("0 seconds", 2)):
+        out = str(tmp_path / f"out-{delay}")
+        opts = jobs.JobOptions(out_root=out, checkpoint_root=str(tmp_path / f"ck-{delay}"),
+                               available_now=True, watermark_delay=delay)
+        # the records carry the plain topic name; read them as the stamped feed
+        records = stream_topic(spark, "checkins-plain", path=src, max_files_per_trigger=1)
+        run_to_end(jobs.batch_top_visits_job(records, opts, n=5))
+        rows = read_keyed(spark, f"{out}/batch_top_visits/rows", ["micro_batch", "rank"]).collect()
+        counts_a = max(r.num_visits for r in rows if r.location_id == "A")
+        assert counts_a == expected_a
