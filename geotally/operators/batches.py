@@ -46,9 +46,10 @@ def running_window_counts(rows: DataFrame, time_col: str = "time_stamp",
         F.sum("_n").over(running).alias("num_visits"))
 
 
-def batch_watermarks(rows: DataFrame, delay_seconds: float,
-                     time_col: str = "time_stamp") -> DataFrame:
-    """Per trigger interval, the watermark Spark applies to late rows.
+def batch_clock(rows: DataFrame, delay_seconds: float,
+                time_col: str = "time_stamp") -> DataFrame:
+    """Per trigger interval: the largest event time seen before it, and the
+    watermark Spark applies to its late rows.
 
     After a batch Spark sets the watermark to the largest event time seen
     so far minus the delay; the filter on late rows in batch ``b`` uses the
@@ -58,11 +59,11 @@ def batch_watermarks(rows: DataFrame, delay_seconds: float,
     """
     per_batch = rows.groupBy("batch_start").agg(F.max(time_col).alias("_max_time"))
     order = Window.orderBy("batch_start")
-    seen = per_batch.withColumn(
-        "_seen", F.max("_max_time").over(order.rowsBetween(Window.unboundedPreceding, -2)))
-    return seen.select(
-        "batch_start",
-        (F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("late_watermark"))
+    before = F.max("_max_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    two_before = F.max("_max_time").over(order.rowsBetween(Window.unboundedPreceding, -2))
+    return per_batch.select(
+        "batch_start", before.alias("max_seen_before"),
+        (two_before - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("late_watermark"))
 
 
 def late_row_revisions(rows: DataFrame, delay_seconds: float,
@@ -74,14 +75,10 @@ def late_row_revisions(rows: DataFrame, delay_seconds: float,
     watermark of ``delay_seconds`` a row is dropped once its window ended
     at or before the batch's late-row watermark.
     """
-    marks = small_side(batch_watermarks(rows, delay_seconds, time_col))
-    order = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    seen_before = small_side(
-        rows.groupBy("batch_start").agg(F.max(time_col).alias("_max_time"))
-        .select("batch_start", F.max("_max_time").over(order).alias("max_seen_before")))
+    clock = small_side(batch_clock(rows, delay_seconds, time_col))
     win = window_column(time_col, size)
     return (rows.where(F.col(time_col).isNotNull())
-            .join(seen_before, "batch_start").join(marks, "batch_start")
+            .join(clock, "batch_start")
             .select("partition", "offset", "batch_start", time_col,
                     win.start.alias("window_start"), win.end.alias("window_end"), key,
                     "max_seen_before", "late_watermark")

@@ -69,7 +69,7 @@ def ingest_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "location_id", "time_spent", "time_stamp")
 
 
-def _replay_options(spark: SparkSession, purpose: str) -> jobs.JobOptions:
+def replay_options(spark: SparkSession, purpose: str) -> jobs.JobOptions:
     work = new_work_dir(spark, purpose)
     return jobs.JobOptions(out_root=f"{work}/out", checkpoint_root=f"{work}/checkpoints",
                            available_now=True, print_results=False)
@@ -77,7 +77,7 @@ def _replay_options(spark: SparkSession, purpose: str) -> jobs.JobOptions:
 
 def window_stats_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final per-user location statistics of the stamped-topic job."""
-    opts = _replay_options(spark, "window-stats")
+    opts = replay_options(spark, "window-stats")
     run_to_end(jobs.window_stats_job(_stamped_stream(spark, tables_dir), opts))
     keys = ["window_start", "user_id", "location_id"]
     return read_keyed(spark, f"{opts.out_root}/user_location_stats/rows", keys).select(
@@ -87,7 +87,7 @@ def window_stats_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_users_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final approximate distinct users per location of the stamped-topic job."""
-    opts = _replay_options(spark, "distinct-users")
+    opts = replay_options(spark, "distinct-users")
     run_to_end(jobs.distinct_users_job(_stamped_stream(spark, tables_dir), opts))
     keys = ["window_start", "location_id"]
     return read_keyed(spark, f"{opts.out_root}/distinct_users/rows", keys).select(
@@ -97,7 +97,7 @@ def distinct_users_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the three stamped-topic jobs from one parsed stream; per job, the
     number of result rows and time-series points its sinks hold."""
-    opts = _replay_options(spark, "fan-out")
+    opts = replay_options(spark, "fan-out")
     jobs.fan_out(spark, _stamped_stream(spark, tables_dir), opts)
     parts = []
     for name in ("user_location_stats", "distinct_users", "batch_top_visits"):
