@@ -26,6 +26,7 @@ from geotally.tables import read_table
 
 
 def checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed check-in history, as stored."""
     use_utc(spark)
     return read_table(spark, tables_dir, "checkin_events")
 

@@ -13,6 +13,7 @@ from geotally.tables import read_table
 
 
 def dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All export lines, as stored."""
     use_utc(spark)
     return read_table(spark, tables_dir, "dump_lines")
 

@@ -29,6 +29,7 @@ KEY = ["topic", "partition", "offset"]
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All topic records, as stored."""
     use_utc(spark)
     return read_table(spark, tables_dir, "checkin_messages")
 
