@@ -1,4 +1,4 @@
-"""Row-at-a-time reference implementations of the feed's parsing rules.
+"""Row-at-a-time implementations of the feed's parsing rules.
 
 Written in plain Python, independently of the Spark code, so that tests can
 check the distributed implementation record by record.

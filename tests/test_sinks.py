@@ -93,6 +93,7 @@ def test_versioned_store_upsert_is_idempotent(spark, sf001, tmp_path):
     root = str(tmp_path / "store")
     store = spark.read.parquet(f"{sf001}/location_min_max_store.parquet")
     store.write.parquet(f"{root}/version=0")
+    # made-up updates: one new location, one stored location with a null max
     updates = spark.createDataFrame([("new-place", 9, 1), (store.first().location_id, None, 3)],
                                     "location_id string, max int, min int")
     assert publish.upsert_keyed_store(spark, root, updates, ["location_id"], ["max", "min"]) == 1

@@ -14,7 +14,7 @@ from geotally.streaming.queries import stamped_input, windowed_visits
 from geotally.streaming.runner import run_to_end, start
 
 BASE = dt.datetime(2024, 1, 1)
-# location@second per micro-batch; the last batch carries a late row
+# made-up input: location@second per micro-batch; the last batch carries a late row
 BATCHES = [["A@1", "A@2", "A@3", "B@4", "B@5"], ["C@6"], ["D@35"], ["D@36"], ["A@7"]]
 
 
