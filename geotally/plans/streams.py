@@ -41,6 +41,18 @@ def emit_on_close_visits(spark: SparkSession, tables_dir: str,
         "window_start", "window_end", "location_id", "num_visits")
 
 
+# Closed windows: those ending at or before the final watermark, the largest
+# time_stamp of the stream's input (delay 0).
+EMIT_ON_CLOSE_VISITS_SQL = """
+WITH v AS (
+  SELECT (epoch_us(time_stamp) // 10000000) * 10000000 AS ws, location_id, count(*) AS num_visits
+  FROM checkin_events GROUP BY ALL)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+       location_id, num_visits
+FROM v WHERE ws + 10000000 <= (SELECT epoch_us(max(time_stamp)) FROM checkin_events)
+"""
+
+
 def streaming_top_locations(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Top five locations of each closed 10-second window, ranked once."""
     work = new_work_dir(spark, "stream-top")
@@ -50,6 +62,22 @@ def streaming_top_locations(spark: SparkSession, tables_dir: str, n: int = 5) ->
         "window_start", "window_end", "rank", "location_id", "num_visits")
 
 
+STREAMING_TOP_LOCATIONS_SQL = """
+WITH kept AS (
+  SELECT * FROM checkin_events WHERE location_id IS NOT NULL AND location_id <> '0'),
+v AS (
+  SELECT (epoch_us(time_stamp) // 10000000) * 10000000 AS ws, location_id, count(*) AS num_visits
+  FROM kept GROUP BY ALL),
+ranked AS (
+  SELECT ws, location_id, num_visits,
+         row_number() OVER (PARTITION BY ws ORDER BY num_visits DESC, location_id) AS rank
+  FROM v WHERE ws + 10000000 <= (SELECT epoch_us(max(time_stamp)) FROM kept))
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+       rank, location_id, num_visits
+FROM ranked WHERE rank <= 5
+"""
+
+
 def overwrite_visits_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visits table as replaced by the last complete-mode write."""
     work = new_work_dir(spark, "overwrite")
@@ -59,6 +87,14 @@ def overwrite_visits_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "window_start", "window_end", "location_id", "num_visits")
 
 
+OVERWRITE_VISITS_TABLE_SQL = """
+SELECT make_timestamp((epoch_us(time_stamp) // 10000000) * 10000000) AS window_start,
+       make_timestamp((epoch_us(time_stamp) // 10000000) * 10000000 + 10000000) AS window_end,
+       location_id, count(*) AS num_visits
+FROM checkin_events GROUP BY ALL
+"""
+
+
 def ingest_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stamped topic landed as a typed check-in table."""
     work = new_work_dir(spark, "ingest")
