@@ -167,3 +167,30 @@ def test_upsert_is_idempotent(spark, sf001):
     twice = upsert(once, latest, ["location_id"], ["max", "min"])
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.count() == once.select("location_id").distinct().count()
+
+
+def test_results_do_not_depend_on_row_order(spark, odd):
+    from geotally.operators import ranking
+    from geotally.operators.dedupe import count_copies
+    from geotally.operators.filters import drop_missing_location
+    rows = checkins.checkins(spark, odd)
+    shuffled = rows.repartition(7, F.rand(seed=11)).sortWithinPartitions(F.rand(seed=5))
+    for op in (metrics.location_window_summary, metrics.user_location_stats,
+               lambda df: ranking.top_locations_per_window(
+                   metrics.location_visits(drop_missing_location(df))),
+               count_copies):
+        a, b = op(rows), op(shuffled)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("query,sql", [
+    (checkins.top_locations_per_window, checkins.TOP_LOCATIONS_PER_WINDOW_SQL),
+    (checkins.location_window_summary, checkins.LOCATION_WINDOW_SUMMARY_SQL),
+    (checkins.upsert_location_min_max, checkins.UPSERT_LOCATION_MIN_MAX_SQL),
+    (checkins.monthly_user_location_stats, checkins.MONTHLY_USER_LOCATION_STATS_SQL),
+], ids=["top_per_window", "summary", "upsert", "monthly"])
+def test_reports_at_the_largest_scale(spark, query, sql):
+    import os
+    from tests.helpers import assert_frames_equal, duckdb_frame
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_frames_equal(query(spark, tables_dir).toPandas(), duckdb_frame(sql, tables_dir))
