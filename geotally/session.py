@@ -33,6 +33,29 @@ def build_session(master: str | None = None, app_name: str = "geotally",
     return spark
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20,
+               large_state: bool = False) -> dict[str, str]:
+    """Settings sized for a given input volume.
+
+    Shuffle partitions are chosen so each holds about ``partition_bytes``
+    of input (adaptive execution merges smaller ones at run time); scans
+    read splits of the same size.  Streaming aggregates fix their partition
+    count at the first start, so this must be set before a job's first run.
+    ``large_state`` keeps streaming state in RocksDB, off the JVM heap.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    conf = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+    if large_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    return conf
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """All timestamps are rendered and bucketed in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -65,7 +65,7 @@ def _rows_and_points(name: str, opts: JobOptions, keys: list[str], measurement:
         batch.persist()
         try:
             write_keyed(batch, f"{opts.out_root}/{name}/rows", batch_id, keys,
-                        writer=opts.keyed_writer)
+                        writer=opts.keyed_writer, unique=True)
             write_points(points(batch, measurement, tags, fields,
                                 integer_fields=integer_fields),
                          f"{opts.out_root}/{name}/points", batch_id, opts.point_sender)
@@ -112,7 +112,7 @@ def batch_top_visits_job(records: DataFrame, opts: JobOptions, n: int = 2,
         top.persist()
         try:
             write_keyed(top, f"{opts.out_root}/{name}/rows", batch_id, ["micro_batch", "rank"],
-                        writer=opts.keyed_writer)
+                        writer=opts.keyed_writer, unique=True)
             write_points(points(top, "top_n_locations_v2", ["location_id"], ["num_visits"],
                                 integer_fields=("num_visits",)),
                          f"{opts.out_root}/{name}/points", batch_id, opts.point_sender)
