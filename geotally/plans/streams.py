@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.schema import STAMPED_TOPIC
+from geotally.operators import metrics, ranking
+from geotally.operators.messages import good_lines
+from geotally.schema import PLAIN_TOPIC, STAMPED_TOPIC
+from geotally.streaming.queries import plain_input
+from geotally.streaming.runner import run_all
 from geotally.session import new_work_dir, use_utc
 from geotally.sinks.keyed import read_keyed
 from geotally.sources.tables import stream_checkins
@@ -130,6 +134,66 @@ def distinct_users_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
         "window_start", "window_end", "location_id", "distinct_users")
 
 
+# --- plain-topic jobs ----------------------------------------------------------
+
+def _plain_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stream_topic(spark, PLAIN_TOPIC, path=table_path(tables_dir, "checkin_messages"))
+
+
+def _run_plain_job(spark: SparkSession, tables_dir: str, job, name: str, aggregate,
+                   rank: int | None = None) -> DataFrame:
+    """Run a plain-topic job over the whole topic, then flush at end of input.
+
+    The job emits each arrival window once it has ended (watermark 0 s on
+    broker time).  When a bounded replay ends, the windows still open are
+    those ending after the final watermark (the largest arrival time); they
+    are computed from the same good lines and emitted after the job, as a
+    processing-time job does when its input ends.
+    """
+    opts = replay_options(spark, name)
+    run_all(spark, job(_plain_stream(spark, tables_dir), opts))
+    emitted = spark.read.parquet(f"{opts.out_root}/{name}/emitted").drop("batch_id")
+    records = spark.read.schema(_plain_stream(spark, tables_dir).schema).parquet(
+        table_path(tables_dir, "checkin_messages")).where(F.col("topic") == PLAIN_TOPIC)
+    lines = good_lines(plain_input(records))
+    final_watermark = lines.agg(F.max("broker_time").alias("_wm"))
+    open_windows = aggregate(lines).crossJoin(final_watermark).where(
+        F.col("window_end") > F.col("_wm")).drop("_wm")
+    if rank:
+        open_windows = ranking.top_locations_per_window(open_windows, rank)
+    return emitted.unionByName(open_windows.select(*emitted.columns))
+
+
+def location_min_max_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Min and max time spent per location per 10-second arrival window, as
+    emitted by the plain-topic job (printed and upserted by location)."""
+    return _run_plain_job(spark, tables_dir, jobs.arrival_min_max_job, "min_max",
+                          lambda r: metrics.location_min_max(r, time_col="broker_time"))
+
+
+def location_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean time spent per location per 10-second arrival window, as emitted
+    by the plain-topic job (printed and upserted by location)."""
+    return _run_plain_job(spark, tables_dir, jobs.arrival_mean_job, "mean",
+                          lambda r: metrics.location_mean(r, time_col="broker_time"))
+
+
+def location_user_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check-ins per location and user per 10-second arrival window, as
+    emitted by the plain-topic job (printed and upserted by label)."""
+    return _run_plain_job(spark, tables_dir, jobs.arrival_user_counts_job,
+                          "location_user_counts",
+                          lambda r: metrics.location_user_counts(r, time_col="broker_time"))
+
+
+def top_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most visited locations of each 10-second arrival window, as
+    ranked by the plain-topic job (written keyed by window and rank)."""
+    return _run_plain_job(spark, tables_dir, jobs.arrival_top_locations_job, "top_n_locations",
+                          lambda r: metrics.location_visits(r, time_col="broker_time"), rank=5)
+
+
 def fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the three stamped-topic jobs from one parsed stream; per job, the
     number of result rows and time-series points its sinks hold."""

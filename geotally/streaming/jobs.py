@@ -159,6 +159,8 @@ def _plain_job(records: DataFrame, opts: JobOptions, name: str,
                 print_batch(out)
             write_keyed(out, f"{opts.out_root}/{name}/table", batch_id, keys,
                         order=["window_start"], writer=opts.keyed_writer)
+            # every emitted window, as emitted (a batch replay replaces it)
+            out.write.mode("overwrite").parquet(f"{opts.out_root}/{name}/emitted/batch_id={batch_id}")
         finally:
             out.unpersist()
 

@@ -39,3 +39,14 @@ def test_paced_stream_caps_each_batch(spark, sf001, tmp_path):
         F.count(F.lit(1)).alias("n")).orderBy("batch_id").collect()
     assert [r.batch_id for r in got] == list(range(len(got)))
     assert sum(r.n for r in got) == 12 and all(1 <= r.n <= 3 for r in got)
+
+
+@pytest.mark.parametrize("job,batch", [
+    (streams.location_min_max_job, "location_min_max_by_arrival"),
+    (streams.top_locations_job, "top_locations_by_arrival"),
+], ids=["min_max", "top"])
+def test_plain_topic_job_equals_batch(spark, sf001, job, batch):
+    from geotally.plans import messages
+    got, want = job(spark, sf001), getattr(messages, batch)(spark, sf001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
