@@ -5,7 +5,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from geotally.operators import metrics
 from geotally.schema import CHECKIN_SCHEMA
