@@ -14,9 +14,9 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from geotally.plans import checkins, dumps, messages, streams
+from geotally.plans import checkins, dumps, messages, profiles, streams
 
-_MODULES = (checkins, messages, dumps, streams)
+_MODULES = (checkins, messages, dumps, profiles, streams)
 
 
 def jobs() -> dict[str, Callable]:

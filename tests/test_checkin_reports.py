@@ -3,6 +3,7 @@
 import pytest
 
 from geotally.plans import checkins as plans
+from geotally.plans import profiles
 from tests.helpers import assert_frames_equal, duckdb_frame, spark_frame
 
 CASES = [
@@ -28,6 +29,9 @@ CASES = [
     (plans.top_locations_store, plans.TOP_LOCATIONS_STORE_SQL),
     (plans.user_location_counts_store, plans.USER_LOCATION_COUNTS_STORE_SQL),
     (plans.upsert_location_min_max, plans.UPSERT_LOCATION_MIN_MAX_SQL),
+    (profiles.location_hourly_profile, profiles.LOCATION_HOURLY_PROFILE_SQL),
+    (profiles.user_activity_summary, profiles.USER_ACTIVITY_SUMMARY_SQL),
+    (profiles.location_revisits, profiles.LOCATION_REVISITS_SQL),
 ]
 
 
