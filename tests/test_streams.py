@@ -223,3 +223,69 @@ def test_late_row_analysis_matches_the_stream(spark):
     # A@7 arrives after window [0, 10) has ended and is dropped, as in the
     # append-mode stream; A@8 one batch later is dropped as well
     assert late == {8: True, 9: True}
+
+
+def test_update_mode_replay_equals_a_real_stream(spark, sf001, tmp_path):
+    """One file per 10-second broker interval, one micro-batch per file: the
+    real update-mode stream and the replay computation agree batch by batch."""
+    from pyspark.sql import functions as F
+    from geotally.operators import batches
+    from geotally.sources.topic import stream_topic
+    from geotally.streaming import jobs
+    from geotally.streaming.queries import stamped_input
+    from geotally.streaming.runner import run_to_end
+    from geotally.sinks.keyed import read_keyed
+    recs = spark.read.parquet(f"{sf001}/checkin_messages.parquet").where(
+        "topic = 'checkins-stamped'")
+    start = recs.agg(F.min("timestamp")).first()[0]
+    # a five-minute slice of the topic, plus one record re-sent late
+    part = recs.where(F.col("timestamp") < F.lit(start + dt.timedelta(seconds=300)))
+    late = part.orderBy("timestamp").limit(1).withColumn("offset", F.col("offset") + 10**9) \
+        .withColumn("timestamp", F.lit(start + dt.timedelta(seconds=315)))
+    part = part.unionByName(late)
+    interval = batches.with_trigger_interval(
+        part.withColumnRenamed("timestamp", "broker_time")).select("batch_start").distinct()
+    starts = sorted(r.batch_start for r in interval.collect())
+    src = tmp_path / "src"
+    for i, b in enumerate(starts):
+        chunk = part.where((F.col("timestamp") >= F.lit(b))
+                           & (F.col("timestamp") < F.lit(b + dt.timedelta(seconds=10))))
+        folder = src / f"interval={i:04d}"
+        chunk.coalesce(1).write.parquet(str(folder))
+        for f in folder.iterdir():
+            os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    captured = {}
+
+    def collect(batch, batch_id):
+        captured[batch_id] = sorted((r.window_start, r.location_id, r.num_visits)
+                                    for r in batch.collect())
+
+    stream = stream_topic(spark, "checkins-stamped", path=str(src), max_files_per_trigger=1)
+    from geotally.operators import metrics
+    visits = metrics.location_visits(stamped_input(stream))
+    run_to_end(start_query(visits.writeStream.outputMode("update").foreachBatch(collect),
+                           tmp_path))
+    replay = batches.running_window_counts(
+        batches.with_trigger_interval(stamped_input(part)))
+    expected = {}
+    for r in replay.collect():
+        expected.setdefault(r.batch_start, []).append((r.window_start, r.location_id, r.num_visits))
+    got = {starts[i]: rows for i, rows in captured.items() if rows}
+    assert got == {k: sorted(v) for k, v in expected.items()}
+
+    opts = jobs.JobOptions(out_root=str(tmp_path / "out"), checkpoint_root=str(tmp_path / "ck"),
+                           available_now=True)
+    stream = stream_topic(spark, "checkins-stamped", path=str(src), max_files_per_trigger=1)
+    run_to_end(jobs.batch_top_visits_job(stream, opts))
+    live = read_keyed(spark, f"{opts.out_root}/batch_top_visits/rows", ["micro_batch", "rank"])
+    from geotally.operators.ranking import top_changed_per_batch
+    want = {(r.batch_start, r.rank): (r.location_id, r.num_visits)
+            for r in top_changed_per_batch(replay).collect()}
+    have = {(starts[r.micro_batch], r.rank): (r.location_id, r.num_visits) for r in live.collect()}
+    assert have == want
+
+
+def start_query(writer, tmp_path):
+    return start(writer, "update_replay_check", str(tmp_path / "ck-update"), None,
+                 available_now=True)
