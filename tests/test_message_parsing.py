@@ -161,3 +161,16 @@ def test_export_lines(spark, request, scale):
             expected_loaded.add(key)
     assert set(typed) == expected_typed
     assert set(loaded) == expected_loaded
+
+
+def test_invalid_utf8_replacement_matches_python(spark):
+    import random
+    from pyspark.sql import functions as F
+    from geotally.functions.text import decode_utf8
+    rng = random.Random(7)
+    pieces = [b"\xff", b"\xfe", b"\xc3", b"\xc3\xa9", b"\xe2\x82", b"\xe2\x82\xac", b"\xf0\x9f",
+              b"\xf0\x9f\x98\x80", b"\xed\xa0\x80", b"\xc0\xaf", b"\x80", b"a", b",", b"1"]
+    values = [b"".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values], "v binary")
+    got = [r[0] for r in df.select(decode_utf8(F.col("v"))).collect()]
+    assert got == [v.decode("utf-8", "replace") for v in values]
