@@ -43,3 +43,32 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
                     (F.col("_base") + F.col("_row") - F.col("_first_row") + 1)
                     .cast("bigint").alias("line_number"),
                     "line"))
+
+
+def read_checkin_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed check-ins from a folder of export files, with or without a
+    header line; blank lines are skipped and bad values become null."""
+    from geotally.operators.csv_lines import read_checkin_csv
+    return read_checkin_csv(read_export_files(spark, path))
+
+
+def stream_checkin_files(spark: SparkSession, path: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed check-ins from export files as they land in ``path``.
+
+    A stream cannot number lines across splits, so header lines are
+    recognised by content (first field ``user``, byte-order mark ignored)
+    wherever they occur, and blank lines are skipped.
+    """
+    from geotally.functions.text import HEADER_FIRST_FIELD, field, strip_bom
+    from geotally.operators.csv_lines import is_blank, typed_csv_fields, with_fields
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.text(path).select(F.col("_metadata.file_path").alias("file_path"),
+                                     F.col("value").alias("line"))
+    split = with_fields(lines)
+    typed = typed_csv_fields(F.col("_fields"))
+    return (split.where(~is_blank(F.col("_text"))
+                        & (strip_bom(field(F.col("_fields"), 0)) != F.lit(HEADER_FIRST_FIELD)))
+            .select("file_path", *[c.alias(n) for n, c in typed.items()]))

@@ -128,3 +128,23 @@ def test_ingest_survives_restart(spark, sf001, tmp_path):
     headers = recs.where(F.substring_index(decode_utf8(F.col("value")), ",", 1) == "user").count()
     assert landed.count() == recs.count() - headers
     assert landed.select("partition", "offset").distinct().count() == landed.count()
+
+
+def test_checkin_files_batch_and_stream_agree(spark, export_folder, tmp_path):
+    from geotally.sources.files import read_checkin_files, stream_checkin_files
+    folder, _ = export_folder
+    batch = read_checkin_files(spark, folder).drop("line_number")
+    seen = []
+
+    def collect(df, batch_id):
+        seen.append(df.persist())
+
+    from geotally.streaming.runner import run_to_end, start
+    run_to_end(start(stream_checkin_files(spark, folder).writeStream.foreachBatch(collect),
+                     "checkin_files", str(tmp_path / "ck"), None, available_now=True))
+    streamed = seen[0]
+    for more in seen[1:]:
+        streamed = streamed.unionByName(more)
+    cols = batch.columns
+    assert streamed.select(cols).exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed.select(cols)).count() == 0
