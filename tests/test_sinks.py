@@ -148,3 +148,15 @@ def test_checkin_files_batch_and_stream_agree(spark, export_folder, tmp_path):
     cols = batch.columns
     assert streamed.select(cols).exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed.select(cols)).count() == 0
+
+
+def test_influx_request_layout():
+    from geotally.sinks.live import influx_request
+    # made-up endpoint and token for the test
+    req = influx_request("http://tsdb.example:8086/", "org1", "bucket1", "not-a-real-token",
+                         ["m,t=a f=1.000000 1", "m,t=b f=2.000000 2"])
+    assert req.full_url == ("http://tsdb.example:8086/api/v2/write?org=org1&bucket=bucket1"
+                            "&precision=ns")
+    assert req.data == b"m,t=a f=1.000000 1\nm,t=b f=2.000000 2"
+    assert req.get_header("Authorization") == "Token not-a-real-token"
+    assert req.get_method() == "POST"
