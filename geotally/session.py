@@ -70,9 +70,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     of its own; a cluster session must name a shared folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # named in the configuration but not yet applied to the context
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors")
