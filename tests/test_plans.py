@@ -62,3 +62,14 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "EqualTo(topic,checkins-stamped)" in plan
     plan = _plan(checkins.top_locations_per_window(spark, sf001))
     assert "Not(EqualTo(location_id,0))" in plan
+
+
+def test_views_answer_sql(spark, sf001):
+    from geotally.views import register_views
+    names = register_views(spark, sf001)
+    assert "stamped_checkins" in names
+    via_sql = spark.sql("SELECT count(*) FROM stamped_checkins").first()[0]
+    assert via_sql == messages.stamped_checkins(spark, sf001).count()
+    plan = spark.sql("SELECT location_id FROM checkins WHERE location_id = 'x'")._jdf \
+        .queryExecution().executedPlan().toString()
+    assert "EqualTo(location_id,x)" in plan
