@@ -52,6 +52,9 @@ class JobOptions:
     # revises its window however old; a delay such as "30 minutes" bounds
     # the state and drops rows for windows that ended before the watermark.
     watermark_delay: str | None = None
+    # Plain-topic jobs keep bad lines aside with a reason; "fail" stops the
+    # job on the first bad line instead.
+    on_error: str = "reject"
 
 
 def _start(writer, name: str, opts: JobOptions) -> StreamingQuery:
@@ -147,7 +150,7 @@ def fan_out(spark: SparkSession, records: DataFrame, opts: JobOptions,
 def _plain_job(records: DataFrame, opts: JobOptions, name: str,
                aggregate: Callable[[DataFrame], DataFrame], keys: list[str],
                rank: int | None = None, delay: str = "0 seconds") -> list[StreamingQuery]:
-    parsed = plain_input(records)
+    parsed = plain_input(records, opts.on_error)
     rows = with_watermark(good_lines(parsed), "broker_time", delay)
     result = aggregate(rows)
 

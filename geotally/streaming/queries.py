@@ -26,10 +26,13 @@ def stamped_input(records: DataFrame) -> DataFrame:
     return drop_missing_location(parsed)
 
 
-def plain_input(records: DataFrame) -> DataFrame:
-    """Plain-topic records strictly parsed (good and rejected lines)."""
+def plain_input(records: DataFrame, on_error: str = "reject") -> DataFrame:
+    """Plain-topic records strictly parsed (good and rejected lines).
+
+    ``on_error="fail"`` stops the query on the first bad line instead.
+    """
     return parse_strict(decode_messages(records),
-                        keep=["topic", "partition", "offset", "broker_time"])
+                        keep=["topic", "partition", "offset", "broker_time"], on_error=on_error)
 
 
 def with_watermark(rows: DataFrame, time_col: str, delay: str | None) -> DataFrame:

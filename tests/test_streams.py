@@ -289,3 +289,16 @@ def test_update_mode_replay_equals_a_real_stream(spark, sf001, tmp_path):
 def start_query(writer, tmp_path):
     return start(writer, "update_replay_check", str(tmp_path / "ck-update"), None,
                  available_now=True)
+
+
+def test_plain_topic_job_can_fail_on_a_bad_line(spark, tmp_path):
+    from geotally.sources.topic import stream_topic
+    from geotally.streaming import jobs
+    from geotally.streaming.runner import run_all
+    # made-up plain-topic lines, the second with a bad number
+    src = str(tmp_path / "src")
+    _plain_records(spark, src, [[(1, "1,t,1.0,2.0,A,9"), (2, "2,t,1.0,2.0,A,abc")]])
+    opts = jobs.JobOptions(out_root=str(tmp_path / "out"), checkpoint_root=str(tmp_path / "ck"),
+                           available_now=True, print_results=False, on_error="fail")
+    with pytest.raises(Exception, match="malformed check-in line"):
+        run_all(spark, jobs.arrival_mean_job(stream_topic(spark, "checkins-plain", path=src), opts))
