@@ -39,3 +39,20 @@ def revisits(checkins: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("_visits") >= 2, True)).alias("returning_users"))
             .withColumn("returning_share",
                         F.col("returning_users") / F.col("distinct_users")))
+
+
+def top_location_per_user(checkins: DataFrame) -> DataFrame:
+    """Each user's most visited location (ties by location id ascending),
+    its visits and its share of the user's check-ins.
+
+    The ranking keeps one row per user and task before its shuffle
+    (``WindowGroupLimit``), so a user with many places costs little.
+    """
+    from geotally.operators.ranking import top_n_per_group
+    per_place = checkins.groupBy("user_id", "location_id").agg(
+        F.count(F.lit(1)).alias("visits"))
+    totals = per_place.groupBy("user_id").agg(F.sum("visits").alias("check_ins"))
+    best = top_n_per_group(per_place, ["user_id"], [F.desc("visits"), F.asc("location_id")], 1)
+    return (best.join(totals, "user_id")
+            .select("user_id", "location_id", "visits", "check_ins",
+                    (F.col("visits") / F.col("check_ins")).alias("share")))

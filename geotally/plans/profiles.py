@@ -51,3 +51,23 @@ SELECT location_id, count(*) AS distinct_users, count(*) FILTER (WHERE visits >=
        (count(*) FILTER (WHERE visits >= 2))::DOUBLE / count(*) AS returning_share
 FROM per_user GROUP BY ALL
 """
+
+
+def user_top_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's most visited place and how much of their activity it holds
+    (missing locations left out)."""
+    return profiles.top_location_per_user(drop_missing_location(checkins(spark, tables_dir)))
+
+
+USER_TOP_LOCATION_SQL = """
+WITH per_place AS (
+  SELECT user_id, location_id, count(*) AS visits FROM checkin_events
+  WHERE location_id IS NOT NULL AND location_id <> '0' GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY visits DESC, location_id) AS r,
+         sum(visits) OVER (PARTITION BY user_id) AS check_ins
+  FROM per_place)
+SELECT user_id, location_id, visits, check_ins::BIGINT AS check_ins,
+       visits::DOUBLE / check_ins AS share
+FROM ranked WHERE r = 1
+"""

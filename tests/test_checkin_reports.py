@@ -32,6 +32,7 @@ CASES = [
     (profiles.location_hourly_profile, profiles.LOCATION_HOURLY_PROFILE_SQL),
     (profiles.user_activity_summary, profiles.USER_ACTIVITY_SUMMARY_SQL),
     (profiles.location_revisits, profiles.LOCATION_REVISITS_SQL),
+    (profiles.user_top_location, profiles.USER_TOP_LOCATION_SQL),
 ]
 
 
