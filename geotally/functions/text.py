@@ -59,14 +59,14 @@ def csv_fields(line: Column) -> Column:
     """Cut a CSV export line into fields.
 
     A field wrapped in double quotes may hold commas and loses the quotes;
-    all other text, spaces included, is kept.
+    all other text, spaces included, is kept.  Lines without a quote (nearly
+    all) take the plain split, which stays in generated code; only quoted
+    lines go through the per-field unwrapping.
     """
-    protected = F.when(
-        line.contains('"'), F.regexp_replace(line, _COMMA_IN_QUOTES, _QUOTED_COMMA)
-    ).otherwise(line)
-    pieces = F.split(protected, ",", -1)
-    return F.transform(
-        pieces,
+    protected = F.regexp_replace(line, _COMMA_IN_QUOTES, _QUOTED_COMMA)
+    unwrapped = F.transform(
+        F.split(protected, ",", -1),
         lambda p: F.regexp_replace(
             F.regexp_replace(p, r'^"(.*)"$', "$1"), _QUOTED_COMMA, ","),
     )
+    return F.when(line.contains('"'), unwrapped).otherwise(F.split(line, ",", -1))
