@@ -3,10 +3,13 @@
 ``check_in_time`` is ISO text with millisecond fraction and a zone:
 ``2026-01-01T03:00:00.250+02:00``.  The producer's send time is zone-less
 UTC text with up to six fraction digits: ``2026-05-04 08:00:19.793224``.
-Both parsers validate the layout with a regular expression first, because
-Spark's pattern parser is lenient about the number of fraction digits, and
-then let the pattern parser check the calendar (month 13, February 30).
-The results are instants, independent of the session time zone.
+Both parsers validate the layout with a regular expression first (the exact
+number of fraction digits, the zone form), then convert with Spark's
+string-to-timestamp cast, a hand-written ISO parser that checks the
+calendar (month 13, February 30, hour 24) and is faster than a pattern
+formatter.  Check-in times carry their zone; send times are read with an
+explicit UTC suffix, so the results are instants independent of the
+session time zone.
 """
 
 from __future__ import annotations
@@ -19,12 +22,10 @@ from pyspark.sql import functions as F
 CHECK_IN_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?"
     r"(Z|[+-][0-9]{2}:[0-9]{2})$")
-CHECK_IN_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 
 # yyyy-MM-dd HH:mm:ss with an optional '.' and one to six digits, no zone.
 INGEST_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
-INGEST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
 
 # Output layouts: check-in time as the feed writes it, send time always
 # with six fraction digits.
@@ -34,14 +35,13 @@ SEND_TIME_OUT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 def parse_check_in_time(text: Column) -> Column:
     """ISO check-in text to a timestamp; null for any other layout."""
-    parsed = F.try_to_timestamp(text, F.lit(CHECK_IN_TIME_FORMAT))
-    return F.when(text.rlike(CHECK_IN_TIME_PATTERN), parsed)
+    return F.when(text.rlike(CHECK_IN_TIME_PATTERN), text.try_cast("timestamp"))
 
 
 def parse_ingest_time(text: Column) -> Column:
     """Zone-less send-time text, read as UTC; null for any other layout."""
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(INGEST_TIME_FORMAT))
-    return F.when(text.rlike(INGEST_TIME_PATTERN), parsed)
+    utc = F.concat(text, F.lit("Z"))
+    return F.when(text.rlike(INGEST_TIME_PATTERN), utc.try_cast("timestamp"))
 
 
 def format_check_in_time(ts: Column) -> Column:
