@@ -24,6 +24,8 @@ BAD_CHECK_IN_TIME = "bad_check_in_time"
 BAD_LATITUDE = "bad_latitude"
 BAD_LONGITUDE = "bad_longitude"
 BAD_TIME_SPENT = "bad_time_spent"
+# The reasons of a six-field message line, in check order.
+STRICT_REASONS = [TOO_FEW_FIELDS, BAD_USER, BAD_LATITUDE, BAD_LONGITUDE, BAD_TIME_SPENT]
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
@@ -119,6 +121,26 @@ def parse_strict(lines: DataFrame, keep: list[str] | None = None,
             .select(*keep, *values.keys(), "reason"))
 
 
+def valid_lines(lines: DataFrame, keep: list[str] | None = None,
+                line_col: str = "line") -> DataFrame:
+    """The lines the strict parser accepts, typed, without a reason column.
+
+    Validity is checked once, in the filter; a line that passed it casts
+    directly, so the checks are not evaluated a second time for the values
+    (as they would be when filtering the output of ``parse_strict``).
+    """
+    keep = keep if keep is not None else ["topic", "partition", "offset"]
+    fields = split_fields(F.col(line_col))
+    return lines.where(strict_reason(fields).isNull()).select(
+        *keep,
+        field(fields, 0).try_cast("bigint").alias("user_id"),
+        field(fields, 1).alias("check_in_time"),
+        field(fields, 2).try_cast("double").alias("latitude"),
+        field(fields, 3).try_cast("double").alias("longitude"),
+        field(fields, 4).alias("location_id"),
+        field(fields, 5).try_cast("int").alias("time_spent"))
+
+
 def good_lines(parsed: DataFrame) -> DataFrame:
     """Lines the strict parser accepted."""
     return parsed.where(F.col("reason").isNull())

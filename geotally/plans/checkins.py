@@ -422,5 +422,9 @@ def result_points(spark: SparkSession, tables_dir: str) -> DataFrame:
          ("min_time_spent", F.col("min_time_spent")),
          ("max_time_spent", F.col("max_time_spent"))],
         F.col("window_start"))
-    return (stats.select("window_start", "user_id", "location_id", line.alias("line"))
-            .where(F.col("line").isNotNull()))
+    # filter on the fields, not on the finished line, which the optimizer
+    # would otherwise build twice (once in the filter)
+    has_field = (F.col("avg_time_spent").isNotNull() | F.col("min_time_spent").isNotNull()
+                 | F.col("max_time_spent").isNotNull())
+    return stats.where(has_field).select("window_start", "user_id", "location_id",
+                                         line.alias("line"))

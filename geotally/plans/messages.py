@@ -17,9 +17,9 @@ from geotally.functions.times import parse_ingest_time as ingest_time_of
 from geotally.operators import batches, metrics, offsets, ranking
 from geotally.operators.delays import delay_percentiles, ingest_delay
 from geotally.operators.filters import drop_missing_location
-from geotally.operators.messages import (decode_messages as decode, good_lines,
+from geotally.operators.messages import (STRICT_REASONS, decode_messages as decode,
                                          parse_lenient as lenient,
-                                         parse_strict as strict, strict_reason)
+                                         parse_strict as strict, strict_reason, valid_lines)
 from geotally.schema import PLAIN_TOPIC, STAMPED_TOPIC
 from geotally.session import use_utc
 from geotally.sources.topic import read_topic as topic_records
@@ -92,11 +92,18 @@ def parse_ingest_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic and reason, how many lines the strict parser would reject."""
+    """Per topic and reason, how many lines the strict parser would reject.
+
+    Each reason is counted per topic in one aggregate, then unpivoted; a
+    filter on the reason itself would be pushed below the projection and
+    evaluate the checks twice per record.
+    """
     reason = strict_reason(split_fields(F.col("line")))
-    return (lines(spark, tables_dir).select("topic", reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("lines")))
+    per_topic = (lines(spark, tables_dir).select("topic", reason.alias("reason"))
+                 .groupBy("topic")
+                 .agg(*[F.count_if(F.col("reason") == r).alias(r) for r in STRICT_REASONS]))
+    return (per_topic.unpivot("topic", STRICT_REASONS, "reason", "lines")
+            .where(F.col("lines") > 0))
 
 
 # --- the stamped feed --------------------------------------------------------
@@ -144,7 +151,7 @@ def late_row_revisions(spark: SparkSession, tables_dir: str,
 
 def plain_good_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain-topic lines the strict parser accepts, with arrival time."""
-    return good_lines(strict(lines(spark, tables_dir, PLAIN_TOPIC), keep=[*KEY, "broker_time"]))
+    return valid_lines(lines(spark, tables_dir, PLAIN_TOPIC), keep=[*KEY, "broker_time"])
 
 
 def arrival_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

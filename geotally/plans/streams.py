@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators import metrics, ranking
-from geotally.operators.messages import good_lines
+from geotally.operators.messages import decode_messages, valid_lines
 from geotally.schema import PLAIN_TOPIC, STAMPED_TOPIC, TOPIC_SCHEMA
 from geotally.session import new_work_dir, use_utc
 from geotally.sinks.keyed import read_keyed
 from geotally.sources.tables import stream_checkins
 from geotally.sources.topic import stream_topic
 from geotally.streaming import jobs, tables
-from geotally.streaming.queries import plain_input
 from geotally.streaming.runner import run_all, run_to_end
 from geotally.tables import table_path
 
@@ -155,7 +154,8 @@ def _run_plain_job(spark: SparkSession, tables_dir: str, job, name: str, aggrega
     emitted = spark.read.parquet(f"{opts.out_root}/{name}/emitted").drop("batch_id")
     records = spark.read.schema(TOPIC_SCHEMA).parquet(
         table_path(tables_dir, "checkin_messages")).where(F.col("topic") == PLAIN_TOPIC)
-    lines = good_lines(plain_input(records))
+    lines = valid_lines(decode_messages(records),
+                        keep=["topic", "partition", "offset", "broker_time"])
     final_watermark = lines.agg(F.max("broker_time").alias("_wm"))
     open_windows = aggregate(lines).crossJoin(final_watermark).where(
         F.col("window_end") > F.col("_wm")).drop("_wm")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from typing import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from geotally.functions.lines import point_line
 
@@ -22,7 +23,11 @@ def points(df: DataFrame, measurement: str, tags: list[str], fields: list[str],
     line: Column = point_line(
         measurement, [(t if t != "user_id" else "user", df[t]) for t in tags],
         [(f, df[f]) for f in fields], df[time_col], integer_fields)
-    return df.select(line.alias("line")).where("line IS NOT NULL")
+    present = F.lit(False)
+    for f in fields:
+        present = present | df[f].isNotNull()
+    # filter on the fields, so the line is not built a second time in the filter
+    return df.where(present).select(line.alias("line"))
 
 
 def write_points(lines: DataFrame, path: str | None, batch_id: int,

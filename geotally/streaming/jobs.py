@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geotally.operators import metrics
-from geotally.operators.messages import good_lines, rejected_lines
+from geotally.operators.messages import (decode_messages, good_lines, rejected_lines,
+                                         valid_lines)
 from geotally.sinks.console import print_batch
 from geotally.sinks.keyed import write_keyed
 from geotally.sinks.points import points, write_points
@@ -151,7 +152,12 @@ def _plain_job(records: DataFrame, opts: JobOptions, name: str,
                aggregate: Callable[[DataFrame], DataFrame], keys: list[str],
                rank: int | None = None, delay: str = "0 seconds") -> list[StreamingQuery]:
     parsed = plain_input(records, opts.on_error)
-    rows = with_watermark(good_lines(parsed), "broker_time", delay)
+    if opts.on_error == "fail":
+        good = good_lines(parsed)
+    else:
+        good = valid_lines(decode_messages(records),
+                           keep=["topic", "partition", "offset", "broker_time"])
+    rows = with_watermark(good, "broker_time", delay)
     result = aggregate(rows)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -208,7 +214,6 @@ def arrival_top_locations_job(records: DataFrame, opts: JobOptions,
 def topic_dump_job(records: DataFrame, opts: JobOptions,
                    name: str = "topic_dump") -> StreamingQuery:
     """Print every record of a topic as it arrives, decoded as text."""
-    from geotally.operators.messages import decode_messages
     from geotally.sinks.console import console_stream
     lines = decode_messages(records).select("partition", "offset", "broker_time", "line")
     return _start(console_stream(lines), name, opts)
