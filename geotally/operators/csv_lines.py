@@ -72,6 +72,24 @@ def validate_csv(dump: DataFrame) -> DataFrame:
         strict_reason(F.col("_fields"), check_time=True).alias("reason"))
 
 
+def valid_csv(dump: DataFrame) -> DataFrame:
+    """Content lines that pass validation, typed.
+
+    The checks run once, in the filter; a line that passed them casts
+    directly (filtering the output of ``validate_csv`` would evaluate the
+    checks again for the values).
+    """
+    fields = F.col("_fields")
+    return content_lines(dump).where(strict_reason(fields, check_time=True).isNull()).select(
+        "file_path", "line_number",
+        field(fields, 0).try_cast("bigint").alias("user_id"),
+        field(fields, 1).try_cast("timestamp").alias("check_in_time"),
+        field(fields, 2).try_cast("double").alias("latitude"),
+        field(fields, 3).try_cast("double").alias("longitude"),
+        field(fields, 4).alias("location_id"),
+        field(fields, 5).try_cast("int").alias("time_spent"))
+
+
 def replay_payload(dump: DataFrame) -> DataFrame:
     """Each export line re-joined with single commas, quotes removed."""
     split = with_fields(dump)

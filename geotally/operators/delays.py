@@ -20,8 +20,12 @@ def delay_percentiles(delays: DataFrame, group_cols: list[str],
     """
     d = F.col(delay_col)
     q = F.percentile_approx(d, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
+    # null delays (no parseable send time) are skipped by every aggregate;
+    # groups without any are dropped after aggregating, a filter the
+    # optimizer cannot push below the aggregate to parse the times twice
     return (delays.groupBy(*group_cols)
-            .agg(F.count(F.lit(1)).alias("records"), q.alias("_q"), F.max(d).alias("max_delay"))
+            .agg(F.count(d).alias("records"), q.alias("_q"), F.max(d).alias("max_delay"))
+            .where(F.col("records") > 0)
             .select(*group_cols, "records",
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99"), "max_delay"))

@@ -31,8 +31,7 @@ def read_checkin_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_dump_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export lines that pass validation, typed."""
-    checked = csv_lines.validate_csv(dump(spark, tables_dir))
-    return checked.where(F.col("reason").isNull()).drop("line", "reason")
+    return csv_lines.valid_csv(dump(spark, tables_dir))
 
 
 def quarantined_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

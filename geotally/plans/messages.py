@@ -118,7 +118,7 @@ def stamped_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stamped-topic partition, percentiles of send-to-arrival delay."""
     parsed = lenient(lines(spark, tables_dir, STAMPED_TOPIC), keep=["partition", "broker_time"])
-    delays = ingest_delay(parsed.where(F.col("time_stamp").isNotNull()))
+    delays = ingest_delay(parsed)
     return delay_percentiles(delays, ["partition"])
 
 
