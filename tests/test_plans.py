@@ -73,3 +73,11 @@ def test_views_answer_sql(spark, sf001):
     plan = spark.sql("SELECT location_id FROM checkins WHERE location_id = 'x'")._jdf \
         .queryExecution().executedPlan().toString()
     assert "EqualTo(location_id,x)" in plan
+
+
+def test_command_line_lists_jobs(capsys):
+    from geotally.cli import jobs, main
+    main(["list"])
+    listed = capsys.readouterr().out
+    assert "top_locations_per_window" in listed and "window_stats_stream_job" in listed
+    assert all(name in listed for name in jobs())
