@@ -13,6 +13,8 @@ sources/    readers for topics, CSV exports and typed tables
 sinks/      writers for topics, keyed tables, time-series points, the console
 streaming/  Structured Streaming queries and the long-running jobs
 plans/      named end-to-end queries taking (spark, tables_dir)
+views.py    temporary views of the parsed inputs for SQL users
+cli.py      ``python -m geotally list | run <job>``
 """
 
 __version__ = "0.1.0"
