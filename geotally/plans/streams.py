@@ -156,9 +156,11 @@ def _run_plain_job(spark: SparkSession, tables_dir: str, job, name: str, aggrega
         table_path(tables_dir, "checkin_messages")).where(F.col("topic") == PLAIN_TOPIC)
     lines = valid_lines(decode_messages(records),
                         keep=["topic", "partition", "offset", "broker_time"])
-    final_watermark = lines.agg(F.max("broker_time").alias("_wm"))
-    open_windows = aggregate(lines).crossJoin(final_watermark).where(
-        F.col("window_end") > F.col("_wm")).drop("_wm")
+    # one value: the final watermark (largest arrival time, delay 0)
+    final_watermark = lines.agg(F.max("broker_time")).first()[0]
+    open_windows = aggregate(lines)
+    if final_watermark is not None:
+        open_windows = open_windows.where(F.col("window_end") > F.lit(final_watermark))
     if rank:
         open_windows = ranking.top_locations_per_window(open_windows, rank)
     return emitted.unionByName(open_windows.select(*emitted.columns))
@@ -201,11 +203,10 @@ def fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for name in ("user_location_stats", "distinct_users", "batch_top_visits"):
         rows = spark.read.parquet(f"{opts.out_root}/{name}/rows").agg(
-            F.count(F.lit(1)).alias("result_rows"))
+            F.lit(name).alias("query"), F.count(F.lit(1)).alias("result_rows"))
         pts = spark.read.text(f"{opts.out_root}/{name}/points").agg(
-            F.count(F.lit(1)).alias("points"))
-        parts.append(rows.crossJoin(pts).select(F.lit(name).alias("query"),
-                                                "result_rows", "points"))
+            F.lit(name).alias("query"), F.count(F.lit(1)).alias("points"))
+        parts.append(rows.join(pts, "query").select("query", "result_rows", "points"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
