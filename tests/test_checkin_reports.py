@@ -43,3 +43,12 @@ def test_report_matches_sql(spark, request, scale, query, sql):
     actual = spark_frame(query(spark, tables_dir))
     expected = duckdb_frame(sql, tables_dir)
     assert_frames_equal(actual, expected)
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        actual = spark_frame(plans.daily_top_locations(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_frames_equal(actual, duckdb_frame(plans.DAILY_TOP_LOCATIONS_SQL, sf001))
