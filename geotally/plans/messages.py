@@ -50,6 +50,12 @@ def read_topic(spark: SparkSession, tables_dir: str, topic: str = STAMPED_TOPIC)
     return topic_records(spark, topic, path=table_path(tables_dir, "checkin_messages"))
 
 
+READ_TOPIC_SQL = """
+SELECT topic, "partition", "offset", "timestamp", "timestampType", "key", "value"
+FROM checkin_messages WHERE topic = 'checkins-stamped'
+"""
+
+
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record as its text line with position and broker time."""
     return lines(spark, tables_dir)
@@ -189,6 +195,29 @@ def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.resume_positions(commits, records(spark, tables_dir))
 
 
+RESUME_POSITIONS_SQL = """
+WITH consumers AS (SELECT DISTINCT consumer, topic FROM offset_commits),
+extents AS (
+  SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset
+  FROM checkin_messages GROUP BY ALL),
+latest AS (
+  SELECT consumer, topic, "partition", next_offset AS committed_offset FROM offset_commits
+  QUALIFY row_number() OVER (PARTITION BY consumer, topic, "partition"
+                             ORDER BY committed_at DESC, next_offset DESC) = 1),
+positions AS (
+  SELECT c.consumer, c.topic, e."partition", l.committed_offset,
+         coalesce(l.committed_offset, e.first_offset) AS start_offset, e.end_offset
+  FROM consumers c JOIN extents e ON e.topic = c.topic
+  LEFT JOIN latest l ON l.consumer = c.consumer AND l.topic = c.topic
+                    AND l."partition" = e."partition")
+SELECT p.consumer, p.topic, p."partition", p.committed_offset, p.start_offset, p.end_offset,
+       (SELECT count(*) FROM checkin_messages m
+        WHERE m.topic = p.topic AND m."partition" = p."partition"
+          AND m."offset" >= p.start_offset) AS pending
+FROM positions p
+"""
+
+
 def paced_ingest(spark: SparkSession, tables_dir: str, max_per_batch: int = 1) -> DataFrame:
     """Stamped-topic records assigned to micro-batches of at most N records."""
     recs = records(spark, tables_dir).where(F.col("topic") == STAMPED_TOPIC)

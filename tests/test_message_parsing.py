@@ -174,3 +174,14 @@ def test_invalid_utf8_replacement_matches_python(spark):
     df = spark.createDataFrame([(v,) for v in values], "v binary")
     got = [r[0] for r in df.select(decode_utf8(F.col("v"))).collect()]
     assert got == [v.decode("utf-8", "replace") for v in values]
+
+
+@pytest.mark.parametrize("query,sql", [
+    (messages.read_topic, messages.READ_TOPIC_SQL),
+    (messages.resume_positions, messages.RESUME_POSITIONS_SQL),
+], ids=["read_topic", "resume_positions"])
+@pytest.mark.parametrize("scale", SCALES)
+def test_topic_queries_match_sql(spark, request, scale, query, sql):
+    from tests.helpers import assert_frames_equal, duckdb_frame
+    d = request.getfixturevalue(scale)
+    assert_frames_equal(query(spark, d).toPandas(), duckdb_frame(sql, d))
