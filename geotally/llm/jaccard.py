@@ -8,12 +8,13 @@ where ``d`` follows from their sizes; with more than ``d`` words, at least one
 is equal (the pigeonhole principle).  Sizes fall into bands that hold one ``k``
 each, and a set also joins the band above its own.
 
-Equal words give candidates; the sets themselves decide.  Members of a group
-with an equal word are first compared with the group's first member.  Only
-members that are in different components after that are compared with each
-other, where the distances to the first member allow a link at all (Jaccard
-distance is a metric).  So no link between components is missed, and groups of
-near copies don't expand into all pairs.
+Equal words give groups of candidates.  A second sketch, of two to four bits a
+shingle, rejects most pairs in them: each shingle flips one bit, so the Hamming
+distance is a lower bound of the symmetric difference as well.  The sets
+themselves decide on the pairs that remain.  Members of a group are first
+compared with its first member; after that only members in different
+components are compared with each other.  So no link between components is
+missed, and groups of near copies don't expand into all pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from geotally.llm.words import mixed, shingle_sets
 
 #: partners of one set that are compared in one task's group
 PARTNERS = 2000
+#: members of a candidate group whose pairs are tested at once; larger groups are cut into blocks
+BLOCK = 2000
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,10 @@ class Similarity:
     def link(self, common, size_a, size_b):
         return 100 * common >= self.percent * (size_a + size_b - common)
 
+    def may_link(self, differ, size_a, size_b):
+        """Whether sets that differ in at least ``differ`` shingles can link."""
+        return (100 + self.percent) * differ <= (100 - self.percent) * (size_a + size_b)
+
 
 def set_key(shingles: np.ndarray) -> int:
     """One value for equal sets; their identity in the whole join."""
@@ -173,23 +180,125 @@ def _shared(word: np.ndarray, node: np.ndarray, seen: set[int]) -> pa.RecordBatc
         names=["grp", "leader", "node"])
 
 
+def bit_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the shingles that fall on each bit; a power of two of 64-bit words."""
+    words = 1 << max(0, (len(shingles) // 32).bit_length())
+    bit = mixed(shingles)
+    out = np.zeros(words, dtype=np.uint64)
+    np.bitwise_xor.at(out, (bit & np.uint64(words - 1)).astype(np.int64), np.uint64(1) << (bit >> np.uint64(58)))
+    return out
+
+
+def folded(sketch_: np.ndarray, words: int) -> np.ndarray:
+    """The same set's sketch with fewer words."""
+    return np.bitwise_xor.reduce(sketch_.reshape(-1, words), axis=0)
+
+
 def shingle_tables(docs: DataFrame, like: Similarity) -> DataFrame:
-    """``node, shingles`` (sorted 64-bit hashes as bytes) of each document."""
+    """``node, size, bits, shingles`` of each document: its bit sketch and sorted hashes."""
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), like.words))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["node", "shingles"])
+                [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([bit_sketch(s).tobytes() for s in sets], pa.binary()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "size", "bits", "shingles"])
+
+    return _pass(docs, tables, "node long, size long, bits binary, shingles binary")
+
+
+def _words_of(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in column]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.RecordBatch]:
+    """Rows of sorted batches, one batch for all rows with the same first ``n_keys`` columns."""
+    waiting: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([c.to_numpy() for c in batch.columns[:n_keys]], axis=1)
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+        if last is not None and (keys[0] != last).any():
+            yield pa.concat_batches(waiting)
+            waiting = []
+        for begin, end in zip(cuts[:-1], cuts[1:]):
+            waiting.append(batch.slice(begin, end - begin))
+            if end < len(keys):
+                yield pa.concat_batches(waiting)
+                waiting = []
+        last = keys[-1]
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+
+def possible_pairs(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """Those of the ``pairs`` (``a, b``) that their bit sketches allow to link."""
+    for side in ("a", "b"):
+        sketches = sets.select(F.col("node").alias(side), F.struct("size", "bits").alias(f"sketch_{side}"))
+        pairs = pairs.join(sketches, side)
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, size_a, size_b = (batch.column(i).to_pylist() for i in (0, 1, 2, 4))
+            x, y = _words_of(batch.column(3)), _words_of(batch.column(5))
+            yield _pairs([(a[i], b[i]) for i in range(len(a)) if like.may_link(
+                _hamming(x[i], y[i]), size_a[i], size_b[i])])
 
-    return _pass(docs, tables, "node long, shingles binary")
+    return pairs.select("a", "b", "sketch_a.*", "sketch_b.*").toDF(
+        "a", "b", "size_a", "bits_a", "size_b", "bits_b").mapInArrow(possible, "a long, b long")
 
 
-def compare(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """``a, b, distance, linked`` for each of the ``pairs`` (``a, b``, distinct).
+def _hamming(x: np.ndarray, y: np.ndarray) -> int:
+    words = min(len(x), len(y))
+    return int(np.bitwise_count(folded(x, words) ^ folded(y, words)).sum())
 
-    Each task group holds one set ``a`` and streams its partners; a set with
-    many partners is copied to several groups.
+
+def possible_bridges(members: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs ``a, b`` of a group's members in different components whose bit sketches allow a link.
+
+    ``members`` has ``grp, n, component, node, size, bits``, ``n`` being the
+    size of the group.  A group of more than ``BLOCK`` members is cut into
+    blocks, and each pair of blocks is a unit of its own.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    cells = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    cells = cells.select("grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                         "own", "component", "node", "size", "bits")
+
+    def bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, 3):
+            i, j = group.column(1)[0].as_py(), group.column(2)[0].as_py()
+            own, component, node, size = (group.column(c).to_numpy() for c in range(3, 7))
+            bits = _words_of(group.column(7))
+            words = min(map(len, bits))
+            bits = np.stack([folded(b, words) for b in bits])
+            found = []
+            for k in range(len(node) - 1):
+                rest = np.flatnonzero((component[k + 1:] != component[k]) & ((i == j) | (own[k + 1:] != own[k]))
+                                      & (100 * np.minimum(size[k + 1:], size[k])
+                                         >= like.percent * np.maximum(size[k + 1:], size[k]))) + k + 1
+                if len(rest):
+                    differ = np.bitwise_count(bits[rest] ^ bits[k]).sum(axis=1, dtype=np.int64)
+                    rest = rest[like.may_link(differ, size[rest], size[k])]
+                    found.extend((int(min(node[k], x)), int(max(node[k], x))) for x in node[rest])
+            yield _pairs(found)
+
+    return cells.repartition("grp", "i", "j").sortWithinPartitions("grp", "i", "j").mapInArrow(
+        bridges, "a long, b long")
+
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """Those of the ``pairs`` (``a, b``, distinct) whose sets link.
+
+    A task holds one set ``a`` and streams its partners; a set with many
+    partners is copied to several tasks.
     """
     part = F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / PARTNERS))
     counts = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
@@ -199,58 +308,42 @@ def compare(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     partners = pairs.join(counts, "a").select("a", part.alias("part"), "b")
     partners = partners.join(sets, partners["b"] == sets["node"]).select("a", "part", "b", "shingles")
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader = np.zeros(0, np.uint64)
         for batch in batches:
-            rows = []
-            for a, b, shingles in zip(*(batch.column(i) for i in (0, 2, 3))):
-                shingles = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)
+            found = []
+            for a, b, shingles in zip(batch.column(0), batch.column(2), _words_of(batch.column(3))):
                 if not b.is_valid:
                     leader = shingles.copy()
                     continue
                 at = np.minimum(np.searchsorted(leader, shingles), len(leader) - 1)
-                common = int(np.count_nonzero(leader[at] == shingles))
-                union = len(leader) + len(shingles) - common
-                rows.append((a.as_py(), b.as_py(), 1 - common / union, like.link(common, len(leader), len(shingles))))
-            a, b, distance, linked = zip(*rows) if rows else [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(distance, pa.float64()),
-                 pa.array(linked, pa.bool_())], names=["a", "b", "distance", "linked"])
+                if like.link(int(np.count_nonzero(leader[at] == shingles)), len(leader), len(shingles)):
+                    found.append((a.as_py(), b.as_py()))
+            yield _pairs(found)
 
     return leaders.unionByName(partners).repartition("a", "part").sortWithinPartitions(
-        "a", "part", F.col("b").asc_nulls_first()).mapInArrow(
-            compared, "a long, b long, distance double, linked boolean")
+        "a", "part", F.col("b").asc_nulls_first()).mapInArrow(linked, "a long, b long")
 
 
 def similar_sets(docs: DataFrame, profiles: DataFrame, like: Similarity) -> DataFrame:
     """Links ``a, b`` between distinct sets that yield the components of all links."""
     groups = staged(candidate_groups(sketch_words(docs, like)), "groups").dropDuplicates(["grp", "node"])
     groups = staged(groups, "groups")
-    nodes = profiles.where("doc_id is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    nodes = staged(nodes.join(groups.select("node").distinct(), "node"), "nodes")
-    chosen = nodes.select(F.col("doc_id").alias("chosen"))
+    chosen = profiles.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("chosen"))
+    chosen = staged(chosen.join(groups.select("node").distinct(), "node").select("chosen"), "chosen")
     sets = staged(shingle_tables(docs.join(chosen, docs["doc_id"].cast("long") == chosen["chosen"], "left_semi"),
                                  like).dropDuplicates(["node"]), "sets")
-    first = staged(compare(groups.where("leader <> node").select(
-        F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), sets, like), "compared")
-    links = first.where("linked").select("a", "b")
-
-    rows = groups.join(connected_components(links), "node", "left").join(
-        first.select(F.col("a").alias("leader"), F.col("b").alias("node"), "distance"), ["leader", "node"], "left")
-    rows = rows.join(nodes.select("node", "size"), "node").select(
-        "grp", "node", "leader", "size", F.coalesce("component", "node").alias("component"),
-        F.coalesce("distance", F.lit(0.0)).alias("distance"))
-    split = rows.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = staged(rows.where("leader <> node").join(split.where("low <> high").select("grp"), "grp"), "unlinked")
-    x, y = rows.alias("x"), rows.alias("y")
-    reach = 1 - like.percent / 100 + 1e-9
-    rest = x.join(y, F.expr("x.grp = y.grp and x.node < y.node and x.component <> y.component")
-                  & (F.abs(F.col("x.distance") - F.col("y.distance")) <= reach)
-                  & (100 * F.least("x.size", "y.size") >= like.percent * F.greatest("x.size", "y.size")))
-    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    second = compare(staged(rest, "rest"), sets, like)
-    return links.unionByName(second.where("linked").select("a", "b"))
+
+    stars = groups.where("leader <> node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    links = staged(linked_pairs(staged(possible_pairs(stars, sets, like), "pairs"), sets, like), "links")
+
+    members = staged(groups.select("grp", "node").join(connected_components(links), "node", "left").select(
+        "grp", "node", F.coalesce("component", "node").alias("component")), "members")
+    split = members.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+                                       F.max("component").alias("high")).where("low <> high").select("grp", "n")
+    members = members.join(split, "grp").join(sets.select("node", "size", "bits"), "node")
+    bridges = staged(possible_bridges(members, like).distinct(), "bridges")
+    return links.unionByName(linked_pairs(bridges, sets, like))
 
 
 def near_copy_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
