@@ -12,8 +12,9 @@ Equal words give groups of candidates.  A second sketch, of two to four bits a
 shingle, rejects most pairs in them: each shingle flips one bit, so the Hamming
 distance is a lower bound of the symmetric difference as well.  The sets
 themselves decide on the pairs that remain.  Members of a group are first
-compared with its first member; after that only members in different
-components are compared with each other.  So no link between components is
+compared with the one that is in most groups, as the original of near copies
+is; after that only members in different components are compared with each
+other.  So no link between components is
 missed, and groups of near copies don't expand into all pairs.
 """
 
@@ -32,6 +33,8 @@ from geotally.llm.components import connected_components
 from geotally.llm.staging import read_table, staged
 from geotally.llm.words import mixed, shingle_sets
 
+#: sketch words of a set that take part in the join
+JOINED = 64
 #: partners of one set that are compared in one task's group
 PARTNERS = 2000
 #: members of a candidate group whose pairs are tested at once; larger groups are cut into blocks
@@ -81,11 +84,13 @@ def sketch(shingles: np.ndarray, band: int, words: int, spare: int) -> np.ndarra
     so weak words are needed only between sets that both have more.
     """
     place = (shingles % np.uint64(words)).astype(np.int64)
-    parity = np.zeros(words, dtype=np.uint64)
+    joined = min(words, JOINED)
+    shingles, place = shingles[place < joined], place[place < joined]
+    parity = np.zeros(joined, dtype=np.uint64)
     np.bitwise_xor.at(parity, place, shingles)
-    tagged = mixed(parity + (np.arange(words, dtype=np.uint64) + np.uint64(band << 40)) * np.uint64(0x9E3779B97F4A7C15))
-    strong = np.bincount(place, minlength=words) >= 2
-    return tagged[strong] if words - strong.sum() <= spare else tagged
+    tagged = mixed(parity + (np.arange(joined, dtype=np.uint64) + np.uint64(band << 40)) * np.uint64(0x9E3779B97F4A7C15))
+    strong = np.bincount(place, minlength=joined) >= 2
+    return tagged[strong] if words > joined or words - strong.sum() <= spare else tagged
 
 
 def _pass(docs: DataFrame, function, schema: str) -> DataFrame:
@@ -131,7 +136,7 @@ def sketch_words(docs: DataFrame, like: Similarity) -> DataFrame:
 
 
 def candidate_groups(words: DataFrame) -> DataFrame:
-    """``grp, leader, node``: the sets that share a sketch word, equal groups once per task.
+    """``grp, node``: the sets that share a sketch word, equal groups once per task.
 
     Words arrive sorted, so a task holds one batch and one unfinished group.
     """
@@ -152,7 +157,7 @@ def candidate_groups(words: DataFrame) -> DataFrame:
             yield _shared(*(np.concatenate(x) for x in zip(*waiting)), seen)
 
     return words.repartition("word").sortWithinPartitions("word", "node").mapInArrow(
-        groups, "grp long, leader long, node long")
+        groups, "grp long, node long")
 
 
 def _shared(word: np.ndarray, node: np.ndarray, seen: set[int]) -> pa.RecordBatch:
@@ -176,8 +181,7 @@ def _shared(word: np.ndarray, node: np.ndarray, seen: set[int]) -> pa.RecordBatc
             fresh[i] = True
     keep = np.repeat(fresh, count)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.repeat(names, count)[keep]), pa.array(np.repeat(node[first], count)[keep]), pa.array(nodes[keep])],
-        names=["grp", "leader", "node"])
+        [pa.array(np.repeat(names, count)[keep]), pa.array(nodes[keep])], names=["grp", "node"])
 
 
 def bit_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -327,14 +331,15 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFra
 
 def similar_sets(docs: DataFrame, profiles: DataFrame, like: Similarity) -> DataFrame:
     """Links ``a, b`` between distinct sets that yield the components of all links."""
-    groups = staged(candidate_groups(sketch_words(docs, like)), "groups").dropDuplicates(["grp", "node"])
-    groups = staged(groups, "groups")
+    groups = staged(candidate_groups(sketch_words(docs, like)).distinct(), "groups")
     chosen = profiles.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("chosen"))
     chosen = staged(chosen.join(groups.select("node").distinct(), "node").select("chosen"), "chosen")
     sets = staged(shingle_tables(docs.join(chosen, docs["doc_id"].cast("long") == chosen["chosen"], "left_semi"),
                                  like).dropDuplicates(["node"]), "sets")
 
-    stars = groups.where("leader <> node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    spread = groups.groupBy("node").agg(F.count(F.lit(1)).alias("n"))
+    leaders = groups.join(spread, "node").groupBy("grp").agg(F.max(F.struct("n", "node"))["node"].alias("a"))
+    stars = groups.join(leaders, "grp").where("a <> node").select("a", F.col("node").alias("b")).distinct()
     links = staged(linked_pairs(staged(possible_pairs(stars, sets, like), "pairs"), sets, like), "links")
 
     members = staged(groups.select("grp", "node").join(connected_components(links), "node", "left").select(
