@@ -5,7 +5,7 @@
         --out /results/top --master local[8]
 
 ``run`` executes one job over a folder of tables and writes its result as
-Parquet (or prints the first rows without ``--out``).
+Parquet.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding the Parquet tables")
-    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--out", required=True, help="write the result here as Parquet")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -52,7 +52,4 @@ def main(argv: list[str] | None = None) -> None:
     from geotally.session import build_session
     spark = build_session(args.master, f"geotally-{args.job}")
     result = catalog[args.job](spark, args.tables)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        result.show(20, truncate=False)
+    result.write.mode("overwrite").parquet(args.out)

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 HEADER_FIRST_FIELD = "user"
 BYTE_ORDER_MARK = "\ufeff"
-# Stands in for a comma inside a quoted CSV field while the line is split.
-_QUOTED_COMMA = "\u0001"
-# A comma is inside quotes when an odd number of quote characters follow it.
-_COMMA_IN_QUOTES = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: wrapped in quotes up to the next comma or the end,
+# or else all text before the next comma.
+_CSV_FIELD = r',("[^"]*"(?=,|\z)|[^,]*)'
 
 
 def decode_utf8(value: Column) -> Column:
@@ -47,7 +46,7 @@ def is_header(line: Column) -> Column:
 
 def strip_trailing_cr(line: Column) -> Column:
     """Remove one trailing carriage return, as left by CRLF files."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def strip_bom(text: Column) -> Column:
@@ -59,14 +58,12 @@ def csv_fields(line: Column) -> Column:
     """Cut a CSV export line into fields.
 
     A field wrapped in double quotes may hold commas and loses the quotes;
-    all other text, spaces included, is kept.  Lines without a quote (nearly
-    all) take the plain split, which stays in generated code; only quoted
-    lines go through the per-field unwrapping.
+    all other text, spaces and stray quotes included, is kept.  Lines without
+    a quote (nearly all) take the plain split; the others are cut in a single
+    forward pass.
     """
-    protected = F.regexp_replace(line, _COMMA_IN_QUOTES, _QUOTED_COMMA)
-    unwrapped = F.transform(
-        F.split(protected, ",", -1),
-        lambda p: F.regexp_replace(
-            F.regexp_replace(p, r'^"(.*)"$', "$1"), _QUOTED_COMMA, ","),
-    )
-    return F.when(line.contains('"'), unwrapped).otherwise(F.split(line, ",", -1))
+    fields = F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1)),
+        lambda p: F.when(p.startswith('"') & p.endswith('"') & (F.length(p) > 1),
+                         p.substr(F.lit(2), F.length(p) - 2)).otherwise(p))
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ",", -1))

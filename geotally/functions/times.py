@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 # an offset +HH:mm / -HH:mm.
 CHECK_IN_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})$")
+    r"(Z|[+-][0-9]{2}:[0-9]{2})\z")
 
 # yyyy-MM-dd HH:mm:ss with an optional '.' and one to six digits, no zone.
 INGEST_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z")
 
 # Output layouts: check-in time as the feed writes it, send time always
 # with six fraction digits.

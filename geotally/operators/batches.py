@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotally.operators.joins import small_side
+from geotally.operators.joins import lookup_table
 from geotally.operators.windows import window_column
 from geotally.schema import WINDOW
 
@@ -75,7 +75,7 @@ def late_row_revisions(rows: DataFrame, delay_seconds: float,
     watermark of ``delay_seconds`` a row is dropped once its window ended
     at or before the batch's late-row watermark.
     """
-    clock = small_side(batch_clock(rows, delay_seconds, time_col))
+    clock = lookup_table(batch_clock(rows, delay_seconds, time_col))
     win = window_column(time_col, size)
     return (rows.where(F.col(time_col).isNotNull())
             .join(clock, "batch_start")

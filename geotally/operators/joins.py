@@ -1,24 +1,21 @@
-"""Joins against small lookup tables, with a checked broadcast."""
+"""Joins against lookup tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from geotally.session import checkpoint_root
 
-# Largest lookup table shipped to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
-def small_side(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a lookup table once and broadcast it if it is small.
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Write a lookup table once, to the checkpoint folder, and read it back.
 
-    The table is written to the checkpoint folder (cutting its lineage, so
-    a lost executor does not recompute it), counted, and marked for
-    broadcast only when it has at most ``max_rows`` rows; a larger table
-    is joined by shuffle like any other.
+    A lost executor does not recompute it, and the planner sees its real size:
+    it broadcasts the table below ``spark.sql.autoBroadcastJoinThreshold`` and
+    joins by shuffle above it.
     """
-    checkpoint_root(table.sparkSession)
-    stored = table.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    path = f"{checkpoint_root(table.sparkSession)}/lookup-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

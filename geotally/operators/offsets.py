@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotally.operators.joins import small_side
+from geotally.operators.joins import lookup_table
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def resume_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
         F.min("offset").alias("first_offset"),
         (F.max("offset") + 1).alias("end_offset"))
     consumers = commits.select("consumer", "topic").distinct()
-    positions = small_side(
+    positions = lookup_table(
         consumers.join(extents, "topic")
         .join(latest_commits(commits), ["consumer", "topic", "partition"], "left")
         .withColumn("start_offset", F.coalesce("committed_offset", "first_offset")))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from geotally.functions.text import strip_trailing_cr
 from geotally.operators import csv_lines
 from geotally.operators.messages import cast_numbers as typed_numbers
-from geotally.session import use_utc
+from geotally.plans.publish import load_exports
+from geotally.session import new_work_dir, use_utc
 from geotally.tables import read_table
 
 
@@ -30,8 +31,12 @@ def read_checkin_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_dump_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The export lines that pass validation, typed."""
-    return csv_lines.valid_csv(dump(spark, tables_dir))
+    """Load the export lines into a check-in table and a quarantine table;
+    returns the check-in table."""
+    work = new_work_dir(spark, "load-exports")
+    lines = dump(spark, tables_dir)
+    load_exports(lines, f"{work}/checkins", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/checkins").select(csv_lines.valid_csv(lines).columns)
 
 
 def quarantined_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

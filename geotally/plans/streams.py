@@ -73,7 +73,7 @@ v AS (
 ranked AS (
   SELECT ws, location_id, num_visits,
          row_number() OVER (PARTITION BY ws ORDER BY num_visits DESC, location_id) AS rank
-  FROM v WHERE ws + 10000000 <= (SELECT epoch_us(max(time_stamp)) FROM kept))
+  FROM v WHERE ws + 10000000 <= (SELECT epoch_us(max(time_stamp)) FROM checkin_events))
 SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
        rank, location_id, num_visits
 FROM ranked WHERE rank <= 5

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from collections.abc import Iterator
 
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-def console_stream(df: DataFrame, output_mode: str = "append",
-                   truncate: bool = False, num_rows: int = 20) -> DataStreamWriter:
-    """A stream writer that prints each micro-batch."""
-    return (df.writeStream.format("console").outputMode(output_mode)
-            .option("truncate", str(truncate).lower()).option("numRows", str(num_rows)))
 
+def print_batch(df: DataFrame) -> None:
+    """Print every row as a JSON line.
 
-def print_batch(df: DataFrame, num_rows: int = 20) -> None:
-    """Print the first rows of a batch result."""
-    df.show(num_rows, truncate=False)
+    Each task prints its own rows, so a batch of any size passes through;
+    on a cluster the lines are in the executors' output.
+    """
+    json_lines(df).foreachPartition(print_lines)
+
+
+def json_lines(df: DataFrame) -> DataFrame:
+    """Each row as one ``line`` of JSON."""
+    return df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+
+
+def print_lines(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(row["line"], flush=True)

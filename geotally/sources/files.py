@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geotally.operators.joins import small_side
+from geotally.operators.joins import lookup_table
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +38,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         Window.unboundedPreceding, -1)
     bases = splits.select("file_path", "_split", "_first_row",
                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_base"))
-    return (lines.join(small_side(bases), ["file_path", "_split"])
+    return (lines.join(lookup_table(bases), ["file_path", "_split"])
             .select("file_path",
                     (F.col("_base") + F.col("_row") - F.col("_first_row") + 1)
                     .cast("bigint").alias("line_number"),

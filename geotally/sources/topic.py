@@ -16,7 +16,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.operators.joins import small_side
+from geotally.operators.joins import lookup_table
 from geotally.schema import TOPIC_SCHEMA
 
 
@@ -47,7 +47,7 @@ def read_topic(spark: SparkSession, topic: str, *, path: str | None = None,
         records = _parquet_source(spark.read.schema(TOPIC_SCHEMA), path).where(
             F.col("topic") == topic)
     if positions is not None:
-        starts = small_side(positions.select("partition", "start_offset"))
+        starts = lookup_table(positions.select("partition", "start_offset"))
         records = (records.join(starts, "partition", "left")
                    .where(F.col("start_offset").isNull()
                           | (F.col("offset") >= F.col("start_offset")))

@@ -126,7 +126,7 @@ def batch_top_visits_job(records: DataFrame, opts: JobOptions, n: int = 2,
 
 
 def fan_out(spark: SparkSession, records: DataFrame, opts: JobOptions,
-            jobs: list[Callable[[DataFrame, JobOptions], StreamingQuery]] | None = None,
+            jobs: list[Callable[[DataFrame, JobOptions], StreamingQuery | list[StreamingQuery]]] | None = None,
             wait: bool = True) -> list[StreamingQuery]:
     """Run several jobs from one topic, each with its own checkpoint and sinks.
 
@@ -136,7 +136,8 @@ def fan_out(spark: SparkSession, records: DataFrame, opts: JobOptions,
     started: list[StreamingQuery] = []
     try:
         for job in jobs:
-            started.append(job(records, opts))
+            queries = job(records, opts)
+            started.extend(queries if isinstance(queries, list) else [queries])
     except Exception:
         for query in started:
             query.stop()
@@ -214,9 +215,8 @@ def arrival_top_locations_job(records: DataFrame, opts: JobOptions,
 def topic_dump_job(records: DataFrame, opts: JobOptions,
                    name: str = "topic_dump") -> StreamingQuery:
     """Print every record of a topic as it arrives, decoded as text."""
-    from geotally.sinks.console import console_stream
     lines = decode_messages(records).select("partition", "offset", "broker_time", "line")
-    return _start(console_stream(lines), name, opts)
+    return _start(lines.writeStream.foreachBatch(lambda batch, batch_id: print_batch(batch)), name, opts)
 
 
 def paced_ingest_job(records: DataFrame, opts: JobOptions,

@@ -36,10 +36,11 @@ def leaderboard_on_close(checkins: DataFrame, out_path: str, checkpoint: str, n:
                          available_now: bool = True,
                          trigger: str | None = None) -> StreamingQuery:
     """Rank each closed window's locations once; rows keyed by (window, rank)."""
-    visits = windowed_visits(drop_missing_location(checkins), time_col, delay=delay)
+    # rows without a location still move the watermark
+    visits = windowed_visits(checkins, time_col, delay=delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_keyed(rank_batch(batch, n), out_path, batch_id, ["window_start", "rank"])
+        write_keyed(rank_batch(drop_missing_location(batch), n), out_path, batch_id, ["window_start", "rank"])
 
     writer = visits.writeStream.outputMode("append").foreachBatch(write)
     return start(writer, "leaderboard_on_close", checkpoint, trigger, available_now)

@@ -5,6 +5,9 @@ import datetime as dt
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
+from geotally.functions import text as line_text, times
 from geotally.plans import dumps, messages
 from tests import plain_parsing as P
 
@@ -185,3 +188,28 @@ def test_topic_queries_match_sql(spark, request, scale, query, sql):
     from tests.helpers import assert_frames_equal, duckdb_frame
     d = request.getfixturevalue(scale)
     assert_frames_equal(query(spark, d).toPandas(), duckdb_frame(sql, d))
+
+
+# lines made up for the test, with quotes and line ends that exports can hold
+ODD_LINES = {
+    '1,t,1.0,2.0,a"b,5': ["1", "t", "1.0", "2.0", 'a"b', "5"],
+    '1,"a,b",c': ["1", "a,b", "c"],
+    '"a,b"c,d': ['"a', 'b"c', "d"],
+    '"\u0001, x",y,': ["\u0001, x", "y", ""],
+    '"': ['"'],
+}
+
+
+def test_csv_fields_of_odd_quotes(spark):
+    lines = [*ODD_LINES, '"' * 20_000 + ",x"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = dict(map(tuple, df.select("line", line_text.csv_fields(F.col("line"))).collect()))
+    assert {k: v for k, v in got.items() if k in ODD_LINES} == ODD_LINES
+    assert got[lines[-1]][-1] == "x"
+
+
+def test_one_carriage_return_goes_and_times_end_exactly(spark):
+    df = spark.createDataFrame([("a\r\r", "2012-01-01T00:00:00Z\n", "2012-01-01 00:00:00\n")], "line string, t string, s string")
+    row = df.select(line_text.strip_trailing_cr(F.col("line")), times.parse_check_in_time(F.col("t")),
+                    times.parse_ingest_time(F.col("s"))).first()
+    assert tuple(row) == ("a\r", None, None)

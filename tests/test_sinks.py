@@ -160,3 +160,12 @@ def test_influx_request_layout():
     assert req.data == b"m,t=a f=1.000000 1\nm,t=b f=2.000000 2"
     assert req.get_header("Authorization") == "Token not-a-real-token"
     assert req.get_method() == "POST"
+
+
+def test_every_row_of_a_batch_is_printed(spark, capsys):
+    from geotally.sinks.console import json_lines, print_batch, print_lines
+
+    batch = spark.range(50).repartition(3)
+    print_lines(iter(json_lines(batch).collect()))
+    assert sorted(capsys.readouterr().out.split()) == sorted(f'{{"id":{i}}}' for i in range(50))
+    print_batch(batch)
