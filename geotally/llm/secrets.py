@@ -16,9 +16,10 @@ from geotally.llm.staging import read_table, staged
 
 REACH = 200
 VALUE = r"[\"']?\x20*[:=]\x20*[\"']?"
+ASSIGNMENT = r"(?i:password|passwd|secret|token|api_?key)" + VALUE + r"[A-Za-z0-9+/_.=-]"
 #: kinds in their order, with the pattern of each; the first three are strong
 PATTERNS = {
-    "assign": r"(?i:password|passwd|secret|token|api_?key)" + VALUE + r"[A-Za-z0-9+/_.=-]{12,}",
+    "assign": ASSIGNMENT + "+",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
     "weak": r"(?i:password|passwd|passphrase|pwd|secret|token|api_?key|auth)" + VALUE
@@ -28,14 +29,20 @@ PATTERNS = {
                 r"(?i:host|hostname|server|endpoint)" + VALUE + r"[^\s\"']{4,}",
 }
 STRONG = ["assign", "access", "hex"]
+#: what a match must also meet; one that fails still uses up its text
+CONDITIONS = {"assign": f"^{ASSIGNMENT}{{12,}}$"}
 
 
 def _lengths(text: Column, order: int, kind: str, pattern: str) -> Column:
     """Lengths of the matches and of the gaps before them, null without a match."""
+    def match(span: Column) -> Column:
+        valid = span.rlike(CONDITIONS[kind]) if kind in CONDITIONS else F.lit(True)
+        return F.struct(F.length(span).alias("length"), valid.alias("valid"))
+
     found = F.struct(
         F.lit(order).alias("kind_order"), F.lit(kind).alias("kind"),
         F.transform(F.split(text, pattern, -1), F.length).alias("gaps"),
-        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("matches"))
+        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), match).alias("matches"))
     return F.when(text.rlike(pattern), found)
 
 
@@ -52,9 +59,11 @@ def text_parts(docs: DataFrame) -> DataFrame:
         F.posexplode(F.arrays_zip("found.gaps", "found.matches")).alias("at", "lengths"))
     key = ["doc_id", "text_hash", "kind_order"]
     so_far = Window.partitionBy(*key).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    length = F.col("lengths.matches")
+    length = F.col("lengths.matches.length")
     end = F.sum(F.col("lengths.gaps") + F.coalesce(length, F.lit(0))).over(so_far)
-    return places.select(*key, "kind", (end - length).alias("start"), end.alias("end")).where("start is not null")
+    placed = places.select(*key, "kind", (end - length).alias("start"), end.alias("end"),
+                           F.col("lengths.matches.valid").alias("valid"))
+    return placed.where("valid").drop("valid")
 
 
 def credential_spans(docs: DataFrame) -> DataFrame:
