@@ -8,16 +8,18 @@ checkpoints go to a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.operators import metrics, ranking
-from geotally.operators.messages import decode_messages, valid_lines
-from geotally.schema import PLAIN_TOPIC, STAMPED_TOPIC, TOPIC_SCHEMA
+from geotally.operators.messages import decode_messages, good_lines, valid_lines
+from geotally.schema import PLAIN_TOPIC, STAMPED_TOPIC
 from geotally.session import new_work_dir, use_utc
 from geotally.sinks.keyed import read_keyed
 from geotally.sources.tables import stream_checkins
-from geotally.sources.topic import stream_topic
+from geotally.sources.topic import read_topic, stream_topic
 from geotally.streaming import jobs, tables
 from geotally.streaming.runner import run_all, run_to_end
 from geotally.tables import table_path
@@ -110,7 +112,7 @@ def ingest_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_options(spark: SparkSession, purpose: str) -> jobs.JobOptions:
     work = new_work_dir(spark, purpose)
     return jobs.JobOptions(out_root=f"{work}/out", checkpoint_root=f"{work}/checkpoints",
-                           available_now=True, print_results=False)
+                           available_now=True)
 
 
 def window_stats_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,65 +141,80 @@ def _plain_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_topic(spark, PLAIN_TOPIC, path=table_path(tables_dir, "checkin_messages"))
 
 
-def _run_plain_job(spark: SparkSession, tables_dir: str, job, name: str, aggregate,
-                   rank: int | None = None) -> DataFrame:
-    """Run a plain-topic job over the whole topic, then flush at end of input.
+def _run_plain_job(spark: SparkSession, tables_dir: str, report: jobs.ArrivalReport) -> DataFrame:
+    """Run a plain-topic job over the whole topic; returns all windows it emitted.
 
-    The job emits each arrival window once it has ended (watermark 0 s on
-    broker time).  When a bounded replay ends, the windows still open are
-    those ending after the final watermark (the largest arrival time); they
-    are computed from the same good lines and emitted after the job, as a
-    processing-time job does when its input ends.
+    The job emits each arrival window once it has ended.  Those still open
+    when the replay ends go through the same sinks after it.
     """
-    opts = replay_options(spark, name)
-    run_all(spark, job(_plain_stream(spark, tables_dir), opts))
-    emitted = spark.read.parquet(f"{opts.out_root}/{name}/emitted").drop("batch_id")
-    records = spark.read.schema(TOPIC_SCHEMA).parquet(
-        table_path(tables_dir, "checkin_messages")).where(F.col("topic") == PLAIN_TOPIC)
-    lines = valid_lines(decode_messages(records),
-                        keep=["topic", "partition", "offset", "broker_time"])
-    # one value: the final watermark (largest arrival time, delay 0)
-    final_watermark = lines.agg(F.max("broker_time")).first()[0]
-    open_windows = aggregate(lines)
-    if final_watermark is not None:
-        open_windows = open_windows.where(F.col("window_end") > F.lit(final_watermark))
-    if rank:
-        open_windows = ranking.top_locations_per_window(open_windows, rank)
-    return emitted.unionByName(open_windows.select(*emitted.columns))
+    opts = replay_options(spark, report.name)
+    queries = jobs.arrival_job(_plain_stream(spark, tables_dir), opts, report)
+    run_all(spark, queries)
+    records = read_topic(spark, PLAIN_TOPIC, path=table_path(tables_dir, "checkin_messages"))
+    good = valid_lines(decode_messages(records), keep=["topic", "partition", "offset", "broker_time"])
+    jobs.flush_open_windows(good, queries[0], report, opts)
+    return spark.read.parquet(f"{opts.out_root}/{report.name}/emitted").drop("batch_id")
 
 
 def location_min_max_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Min and max time spent per location per 10-second arrival window, as
     emitted by the plain-topic job (printed and upserted by location)."""
-    return _run_plain_job(spark, tables_dir, jobs.arrival_min_max_job, "min_max",
-                          lambda r: metrics.location_min_max(r, time_col="broker_time"))
+    return _run_plain_job(spark, tables_dir, jobs.MIN_MAX)
 
 
 def location_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean time spent per location per 10-second arrival window, as emitted
     by the plain-topic job (printed and upserted by location)."""
-    return _run_plain_job(spark, tables_dir, jobs.arrival_mean_job, "mean",
-                          lambda r: metrics.location_mean(r, time_col="broker_time"))
+    return _run_plain_job(spark, tables_dir, jobs.MEAN)
 
 
 def location_user_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check-ins per location and user per 10-second arrival window, as
     emitted by the plain-topic job (printed and upserted by label)."""
-    return _run_plain_job(spark, tables_dir, jobs.arrival_user_counts_job,
-                          "location_user_counts",
-                          lambda r: metrics.location_user_counts(r, time_col="broker_time"))
+    return _run_plain_job(spark, tables_dir, jobs.USER_COUNTS)
 
 
 def top_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most visited locations of each 10-second arrival window, as
     ranked by the plain-topic job (written keyed by window and rank)."""
-    return _run_plain_job(spark, tables_dir, jobs.arrival_top_locations_job, "top_n_locations",
-                          lambda r: metrics.location_visits(r, time_col="broker_time"), rank=5)
+    return _run_plain_job(spark, tables_dir, jobs.TOP_LOCATIONS)
+
+
+#: the four results of the plain topic; here the leaderboard keeps each location's latest count
+PLAIN_REPORTS = [jobs.MIN_MAX, jobs.MEAN, jobs.USER_COUNTS,
+                 replace(jobs.TOP_LOCATIONS, keys=["location_id"], values=["num_visits"])]
+
+
+def run_plain_reports(spark: SparkSession, tables_dir: str, opts: jobs.JobOptions) -> None:
+    """All four plain-topic results from one parse of the topic."""
+    records = _plain_stream(spark, tables_dir)
+    run_to_end(jobs.land_plain_lines(records, opts))
+    good = jobs.landed_lines(records, opts)
+    queries = [jobs.report_windows(good, report, opts) for report in PLAIN_REPORTS]
+    run_all(spark, queries)
+    landed = good_lines(spark.read.parquet(f"{opts.out_root}/parsed"))
+    for report, query in zip(PLAIN_REPORTS, queries):
+        jobs.flush_open_windows(landed, query, report, opts)
+
+
+def plain_topic_fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the keyed tables of all four plain-topic results hold after one
+    run from a single parse; columns that a table lacks are null."""
+    opts = replay_options(spark, "plain-fan-out")
+    run_plain_reports(spark, tables_dir, opts)
+    types = {"max": "int", "min": "int", "mean": "double", "counts": "bigint"}
+    tables_held = []
+    for report in PLAIN_REPORTS:
+        held = read_keyed(spark, f"{opts.out_root}/{report.name}/table", report.keys)
+        held = held.withColumnsRenamed({report.keys[0]: "row_key", "num_visits": "counts"})
+        tables_held.append(held.select(F.lit(report.name).alias("table_name"), "row_key", *[
+            (F.col(c) if c in held.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]))
+    return reduce(DataFrame.unionByName, tables_held)
 
 
 def fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the three stamped-topic jobs from one parsed stream; per job, the
-    number of result rows and time-series points its sinks hold."""
+    """Run the three stamped-topic and the four plain-topic jobs; per job, the number
+    of result rows its sinks hold, and of time-series points (null: the job writes none)."""
     opts = replay_options(spark, "fan-out")
     jobs.fan_out(spark, _stamped_stream(spark, tables_dir), opts)
     parts = []
@@ -207,7 +224,9 @@ def fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         pts = spark.read.text(f"{opts.out_root}/{name}/points").agg(
             F.lit(name).alias("query"), F.count(F.lit(1)).alias("points"))
         parts.append(rows.join(pts, "query").select("query", "result_rows", "points"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    run_plain_reports(spark, tables_dir, opts)
+    for report in PLAIN_REPORTS:
+        parts.append(spark.read.parquet(f"{opts.out_root}/{report.name}/emitted").agg(
+            F.lit(report.name).alias("query"), F.count(F.lit(1)).alias("result_rows"),
+            F.lit(None).cast("long").alias("points")))
+    return reduce(DataFrame.unionByName, parts)

@@ -22,7 +22,8 @@ and fails loudly when any of them fails.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,9 @@ from pyspark.sql.streaming import StreamingQuery
 from geotally.operators import metrics
 from geotally.operators.messages import (decode_messages, good_lines, rejected_lines,
                                          valid_lines)
+from geotally.schema import WINDOW
 from geotally.sinks.console import print_batch
-from geotally.sinks.keyed import write_keyed
+from geotally.sinks.keyed import latest_rows, write_keyed
 from geotally.sinks.points import points, write_points
 from geotally.streaming.queries import plain_input, rank_batch, stamped_input, with_watermark
 from geotally.streaming.runner import DEFAULT_TRIGGER, run_all, start
@@ -47,7 +49,8 @@ class JobOptions:
     trigger: str | None = DEFAULT_TRIGGER
     available_now: bool = False
     point_sender: Callable | None = None
-    keyed_writer: Callable[[DataFrame], None] | None = None
+    # writes rows to the live table of the given name, instead of files
+    keyed_writer: Callable[[str, DataFrame], None] | None = None
     print_results: bool = True
     # Stamped-topic jobs keep every window open by default, so a late row
     # revises its window however old; a delay such as "30 minutes" bounds
@@ -57,6 +60,9 @@ class JobOptions:
     # job on the first bad line instead.
     on_error: str = "reject"
 
+    def writer_of(self, table: str) -> Callable[[DataFrame], None] | None:
+        return partial(self.keyed_writer, table) if self.keyed_writer else None
+
 
 def _start(writer, name: str, opts: JobOptions) -> StreamingQuery:
     return start(writer, name, f"{opts.checkpoint_root}/{name}", opts.trigger,
@@ -69,7 +75,7 @@ def _rows_and_points(name: str, opts: JobOptions, keys: list[str], measurement:
         batch.persist()
         try:
             write_keyed(batch, f"{opts.out_root}/{name}/rows", batch_id, keys,
-                        writer=opts.keyed_writer, unique=True)
+                        writer=opts.writer_of(name), unique=True)
             write_points(points(batch, measurement, tags, fields,
                                 integer_fields=integer_fields),
                          f"{opts.out_root}/{name}/points", batch_id, opts.point_sender)
@@ -116,7 +122,7 @@ def batch_top_visits_job(records: DataFrame, opts: JobOptions, n: int = 2,
         top.persist()
         try:
             write_keyed(top, f"{opts.out_root}/{name}/rows", batch_id, ["micro_batch", "rank"],
-                        writer=opts.keyed_writer, unique=True)
+                        writer=opts.writer_of(name), unique=True)
             write_points(points(top, "top_n_locations_v2", ["location_id"], ["num_visits"],
                                 integer_fields=("num_visits",)),
                          f"{opts.out_root}/{name}/points", batch_id, opts.point_sender)
@@ -149,65 +155,116 @@ def fan_out(spark: SparkSession, records: DataFrame, opts: JobOptions,
 
 # --- plain topic ----------------------------------------------------------------
 
-def _plain_job(records: DataFrame, opts: JobOptions, name: str,
-               aggregate: Callable[[DataFrame], DataFrame], keys: list[str],
-               rank: int | None = None, delay: str = "0 seconds") -> list[StreamingQuery]:
+@dataclass(frozen=True)
+class ArrivalReport:
+    """A result per arrival window, and the columns of the keyed table that holds it."""
+    name: str
+    aggregate: Callable[..., DataFrame]
+    keys: list[str]
+    values: list[str]
+    rank: int | None = None
+
+
+MIN_MAX = ArrivalReport("min_max", metrics.location_min_max, ["location_id"], ["max", "min"])
+MEAN = ArrivalReport("mean", metrics.location_mean, ["location_id"], ["mean"])
+USER_COUNTS = ArrivalReport("location_user_counts", metrics.location_user_counts,
+                            ["user_location"], ["counts"])
+TOP_LOCATIONS = ArrivalReport("top_n_locations", metrics.location_visits, ["window_start", "rank"],
+                              ["window_end", "location_id", "num_visits"], rank=5)
+
+
+def emit_windows(windows: DataFrame, batch_id: int, report: ArrivalReport, opts: JobOptions) -> None:
+    """Print finished windows, upsert them by key, and log them as emitted.
+
+    The latest window wins per key, then the largest values.
+    """
+    out = rank_batch(windows, report.rank) if report.rank else windows
+    out.persist()
+    try:
+        if opts.print_results:
+            print_batch(out)
+        latest = latest_rows(out, report.keys, ["window_start", *report.values])
+        write_keyed(latest.select(*report.keys, *report.values), f"{opts.out_root}/{report.name}/table",
+                    batch_id, report.keys, writer=opts.writer_of(report.name), unique=True)
+        out.write.mode("overwrite").parquet(f"{opts.out_root}/{report.name}/emitted/batch_id={batch_id}")
+    finally:
+        out.unpersist()
+
+
+def report_windows(good: DataFrame, report: ArrivalReport, opts: JobOptions,
+                   delay: str = "0 seconds") -> StreamingQuery:
+    """Emit each arrival window of the valid lines once, when it ends."""
+    result = report.aggregate(with_watermark(good, "broker_time", delay), time_col="broker_time")
+    return _start(result.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: emit_windows(batch, batch_id, report, opts)), report.name, opts)
+
+
+def flush_open_windows(good: DataFrame, query: StreamingQuery, report: ArrivalReport,
+                       opts: JobOptions) -> None:
+    """Emit the windows that were still open when a bounded replay ended.
+
+    ``good`` holds the replay's valid lines as a batch; only those that can
+    be in an open window are read.
+    """
+    progress = query.recentProgress
+    watermark = max((p.eventTime.get("watermark", "") for p in progress), default="")
+    if watermark:
+        reached = F.lit(watermark).cast("timestamp")
+        good = good.where(F.col("broker_time") > reached - F.expr(f"interval {WINDOW}"))
+    windows = report.aggregate(good, time_col="broker_time")
+    if watermark:
+        windows = windows.where(F.col("window_end") > reached)
+    emit_windows(windows, max((p.batchId for p in progress), default=-1) + 1, report, opts)
+
+
+def arrival_job(records: DataFrame, opts: JobOptions, report: ArrivalReport) -> list[StreamingQuery]:
+    """One report of the plain topic; rejected lines are kept aside with text and reason."""
     parsed = plain_input(records, opts.on_error)
     if opts.on_error == "fail":
         good = good_lines(parsed)
     else:
         good = valid_lines(decode_messages(records),
                            keep=["topic", "partition", "offset", "broker_time"])
-    rows = with_watermark(good, "broker_time", delay)
-    result = aggregate(rows)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = rank_batch(batch, rank) if rank else batch
-        out.persist()
-        try:
-            if opts.print_results:
-                print_batch(out)
-            write_keyed(out, f"{opts.out_root}/{name}/table", batch_id, keys,
-                        order=["window_start"], writer=opts.keyed_writer)
-            # every emitted window, as emitted (a batch replay replaces it)
-            out.write.mode("overwrite").parquet(f"{opts.out_root}/{name}/emitted/batch_id={batch_id}")
-        finally:
-            out.unpersist()
-
-    results = _start(result.writeStream.outputMode("append").foreachBatch(write), name, opts)
     rejected = _start(
         rejected_lines(parsed).writeStream.format("parquet").outputMode("append")
-        .option("path", f"{opts.out_root}/{name}/rejected"), f"{name}_rejected", opts)
-    return [results, rejected]
+        .option("path", f"{opts.out_root}/{report.name}/rejected"), f"{report.name}_rejected", opts)
+    return [report_windows(good, report, opts), rejected]
 
 
 def arrival_min_max_job(records: DataFrame, opts: JobOptions) -> list[StreamingQuery]:
     """Min and max time spent per location per arrival window; keyed by location."""
-    return _plain_job(records, opts, "min_max",
-                      lambda r: metrics.location_min_max(r, time_col="broker_time"),
-                      ["location_id"])
+    return arrival_job(records, opts, MIN_MAX)
 
 
 def arrival_mean_job(records: DataFrame, opts: JobOptions) -> list[StreamingQuery]:
     """Mean time spent per location per arrival window; keyed by location."""
-    return _plain_job(records, opts, "mean",
-                      lambda r: metrics.location_mean(r, time_col="broker_time"),
-                      ["location_id"])
+    return arrival_job(records, opts, MEAN)
 
 
 def arrival_user_counts_job(records: DataFrame, opts: JobOptions) -> list[StreamingQuery]:
     """Check-ins per location and user per arrival window; keyed by label."""
-    return _plain_job(records, opts, "location_user_counts",
-                      lambda r: metrics.location_user_counts(r, time_col="broker_time"),
-                      ["user_location"])
+    return arrival_job(records, opts, USER_COUNTS)
 
 
 def arrival_top_locations_job(records: DataFrame, opts: JobOptions,
                               n: int = 5) -> list[StreamingQuery]:
     """Top ``n`` locations of each arrival window; keyed by window and rank."""
-    return _plain_job(records, opts, "top_n_locations",
-                      lambda r: metrics.location_visits(r, time_col="broker_time"),
-                      ["window_start", "rank"], rank=n)
+    return arrival_job(records, opts, replace(TOP_LOCATIONS, rank=n))
+
+
+def land_plain_lines(records: DataFrame, opts: JobOptions) -> StreamingQuery:
+    """Parse the plain topic once, into a table that any number of reports can follow.
+
+    It holds good lines and, with their text and reason, rejected ones.
+    """
+    return _start(plain_input(records, opts.on_error).writeStream.format("parquet").outputMode("append")
+                  .option("path", f"{opts.out_root}/parsed"), "parsed", opts)
+
+
+def landed_lines(records: DataFrame, opts: JobOptions) -> DataFrame:
+    """The good lines of the landed table, as a stream."""
+    schema = plain_input(records).schema
+    return good_lines(records.sparkSession.readStream.schema(schema).parquet(f"{opts.out_root}/parsed"))
 
 
 # --- watching and pacing ------------------------------------------------------

@@ -32,7 +32,7 @@ def plain_input(records: DataFrame, on_error: str = "reject") -> DataFrame:
     ``on_error="fail"`` stops the query on the first bad line instead.
     """
     return parse_strict(decode_messages(records),
-                        keep=["topic", "partition", "offset", "broker_time"], on_error=on_error)
+                        keep=["topic", "partition", "offset", "broker_time", "line"], on_error=on_error)
 
 
 def with_watermark(rows: DataFrame, time_col: str, delay: str | None) -> DataFrame:

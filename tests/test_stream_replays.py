@@ -43,10 +43,27 @@ def test_paced_stream_caps_each_batch(spark, sf001, tmp_path):
 
 @pytest.mark.parametrize("job,batch", [
     (streams.location_min_max_job, "location_min_max_by_arrival"),
+    (streams.location_mean_job, "location_mean_by_arrival"),
+    (streams.location_user_counts_job, "location_user_counts_by_arrival"),
     (streams.top_locations_job, "top_locations_by_arrival"),
-], ids=["min_max", "top"])
+], ids=["min_max", "mean", "user_counts", "top"])
 def test_plain_topic_job_equals_batch(spark, sf001, job, batch):
     from geotally.plans import messages
     got, want = job(spark, sf001), getattr(messages, batch)(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_plain_fan_out_holds_the_latest_windows(spark, sf001):
+    from geotally.plans import messages
+    got = {(r.table_name, r.row_key): (r.max, r.min, r.mean, r.counts)
+           for r in streams.plain_topic_fan_out_job(spark, sf001).collect()}
+    want = {}
+    for table, report, key in [("min_max", "location_min_max_by_arrival", "location_id"),
+                               ("mean", "location_mean_by_arrival", "location_id"),
+                               ("location_user_counts", "location_user_counts_by_arrival", "user_location"),
+                               ("top_n_locations", "top_locations_by_arrival", "location_id")]:
+        rows = [r.asDict() for r in getattr(messages, report)(spark, sf001).collect()]
+        for r in sorted(rows, key=lambda r: (r["window_start"], r.get("counts", 0))):
+            want[table, r[key]] = (r.get("max"), r.get("min"), r.get("mean"), r.get("counts", r.get("num_visits")))
+    assert got == want

@@ -177,12 +177,31 @@ def test_plain_topic_job_emits_closed_windows_and_keeps_rejects(spark, tmp_path)
     records = stream_topic(spark, "checkins-plain", path=src, max_files_per_trigger=1)
     from geotally.streaming.runner import run_all
     run_all(spark, jobs.arrival_min_max_job(records, opts))
-    table = {r.location_id: (r.max, r.min, int((r.window_start - BASE).total_seconds()))
-             for r in read_keyed(spark, f"{opts.out_root}/min_max/table", ["location_id"]).collect()}
+    table = read_keyed(spark, f"{opts.out_root}/min_max/table", ["location_id"])
     # windows 0 and 10 closed (watermark 25 s); window 20 is still open
-    assert table == {"A": (5, 5, 10)}
+    assert table.columns == ["location_id", "max", "min"]
+    assert [tuple(r) for r in table.collect()] == [("A", 5, 5)]
     rejected = spark.read.parquet(f"{opts.out_root}/min_max/rejected").collect()
-    assert [(r.offset, r.reason) for r in rejected] == [(2, "bad_time_spent")]
+    assert [(r.offset, r.line, r.reason) for r in rejected] == [(2, "3,t,1.0,2.0,B,abc", "bad_time_spent")]
+
+
+def test_each_job_writes_its_own_live_table(spark, tmp_path):
+    from geotally.sources.topic import stream_topic
+    from geotally.streaming import jobs
+    from geotally.streaming.runner import run_all
+    src = str(tmp_path / "src")
+    _plain_records(spark, src, [[(1, "1,t,1.0,2.0,A,9")], [(25, "4,t,1.0,2.0,C,1")]])
+    written = {}
+
+    def record(table, rows):
+        written.setdefault(table, []).extend(r.asDict() for r in rows.collect())
+
+    opts = jobs.JobOptions(out_root=str(tmp_path / "out"), checkpoint_root=str(tmp_path / "ck"),
+                           available_now=True, keyed_writer=record)
+    records = stream_topic(spark, "checkins-plain", path=src, max_files_per_trigger=1)
+    run_all(spark, jobs.arrival_min_max_job(records, opts) + jobs.arrival_user_counts_job(records, opts))
+    assert written == {"min_max": [{"location_id": "A", "max": 9, "min": 9}],
+                       "location_user_counts": [{"user_location": "A-1", "counts": 1}]}
 
 
 def test_stamped_job_watermark_drops_late_rows(spark, tmp_path):
