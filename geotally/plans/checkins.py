@@ -7,20 +7,28 @@ it states it for DuckDB over the same tables; the tests compare the two.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators import keyed, metrics, ranking
 from geotally.operators.dedupe import count_copies
 from geotally.operators.filters import drop_missing_location
-from geotally.operators.messages import (encode_checkins, stamp_ingest_time,
-                                         to_messages, visit_pairs)
+from geotally.operators.messages import encode_checkins, stamp_ingest_time, visit_pairs
 from geotally.functions.keys import location_user_key as label
 from geotally.functions.lines import point_line
 from geotally.operators.windows import tumbling_windows as assign_windows
-from geotally.session import use_utc
+from geotally.plans.publish import publish_checkins, upsert_keyed_store
+from geotally.schema import PLAIN_TOPIC
+from geotally.session import new_work_dir, use_utc
+from geotally.sinks.points import write_points
+from geotally.sinks.tables import read_latest_version, write_new_version
+from geotally.sources.topic import read_topic
 from geotally.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 # Epoch-aligned window starts in DuckDB, by window length in microseconds.
 # 10 seconds = 10000000, one day = 86400000000, 30 days = 2592000000000.
 
@@ -326,8 +334,14 @@ def stamp_ingest_time_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The unkeyed plain-topic messages of the check-ins (comma rows refused)."""
-    return to_messages(checkins(spark, tables_dir))
+    """Check-ins sent to the plain topic as unkeyed messages, read back from it.
+
+    Rows whose location holds a comma are refused; their number is logged.
+    """
+    topic = f"{new_work_dir(spark, 'publish-checkins')}/topic"
+    refused = publish_checkins(checkins(spark, tables_dir), path=topic)
+    logger.warning("%d check-ins refused: their location holds a comma", refused)
+    return read_topic(spark, PLAIN_TOPIC, path=topic).select("key", "value")
 
 
 # --- what keyed stores hold --------------------------------------------------
@@ -391,10 +405,11 @@ FROM c QUALIFY row_number() OVER (PARTITION BY user_location ORDER BY ws DESC, c
 
 
 def upsert_location_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed min/max store after merging this history's latest windows."""
-    store = read_table(spark, tables_dir, "location_min_max_store")
-    latest = latest_per_key_min_max(spark, tables_dir)
-    return keyed.upsert(store, latest, ["location_id"], ["max", "min"])
+    """A copy of the keyed min/max store after merging this history's latest windows."""
+    store = f"{new_work_dir(spark, 'min-max-store')}/store"
+    write_new_version(read_table(spark, tables_dir, "location_min_max_store"), store)
+    upsert_keyed_store(spark, store, latest_per_key_min_max(spark, tables_dir), ["location_id"], ["max", "min"])
+    return read_latest_version(spark, store)
 
 
 UPSERT_LOCATION_MIN_MAX_SQL = """
@@ -413,7 +428,7 @@ WHERE s.location_id NOT IN (SELECT location_id FROM latest)
 
 
 def result_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-user location statistics as line-protocol points."""
+    """Per-user location statistics, written as line-protocol points; returns each with its point."""
     stats = metrics.user_location_stats(checkins(spark, tables_dir))
     line = point_line(
         "statistics_3",
@@ -426,5 +441,9 @@ def result_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     # would otherwise build twice (once in the filter)
     has_field = (F.col("avg_time_spent").isNotNull() | F.col("min_time_spent").isNotNull()
                  | F.col("max_time_spent").isNotNull())
-    return stats.where(has_field).select("window_start", "user_id", "location_id",
-                                         line.alias("line"))
+    work = new_work_dir(spark, "result-points")
+    stats.where(has_field).select("window_start", "user_id", "location_id",
+                                  line.alias("line")).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    write_points(rows.select("line"), f"{work}/points", 0)
+    return rows

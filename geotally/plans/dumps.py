@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from geotally.functions.text import strip_trailing_cr
 from geotally.operators import csv_lines
 from geotally.operators.messages import cast_numbers as typed_numbers
-from geotally.plans.publish import load_exports
+from geotally.plans.publish import load_exports, publish_lines, replay_values
+from geotally.schema import PLAIN_TOPIC, STAMPED_TOPIC
 from geotally.session import new_work_dir, use_utc
 from geotally.tables import read_table
 
@@ -46,12 +47,24 @@ def quarantined_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_path", "line_number", "line", "reason")
 
 
+def _replay(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """Publish all export lines; returns what was sent, by file and line.
+
+    The messages are written down first, so that a retried task sends the
+    same times again.
+    """
+    work = new_work_dir(spark, "replay")
+    replay_values(dump(spark, tables_dir), topic == STAMPED_TOPIC).write.parquet(f"{work}/sent")
+    sent = spark.read.parquet(f"{work}/sent")
+    publish_lines(sent, topic, path=f"{work}/topic")
+    return sent
+
+
 def replay_plain_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export lines as six-field plain-topic message values."""
-    payload = csv_lines.replay_payload(dump(spark, tables_dir))
-    return payload.select("file_path", "line_number", F.col("payload").alias("value"))
+    """Export lines sent to the plain topic as six-field messages."""
+    return _replay(spark, tables_dir, PLAIN_TOPIC)
 
 
 def replay_stamped_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export lines as stamped-topic message values (send time appended)."""
-    return csv_lines.stamped_payload(dump(spark, tables_dir))
+    """Export lines sent to the stamped topic, each with its send time appended."""
+    return _replay(spark, tables_dir, STAMPED_TOPIC)

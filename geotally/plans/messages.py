@@ -21,8 +21,11 @@ from geotally.operators.messages import (STRICT_REASONS, decode_messages as deco
                                          parse_lenient as lenient,
                                          parse_strict as strict, strict_reason, valid_lines)
 from geotally.schema import PLAIN_TOPIC, STAMPED_TOPIC
-from geotally.session import use_utc
+from geotally.session import new_work_dir, use_utc
 from geotally.sources.topic import read_topic as topic_records
+from geotally.sources.topic import stream_topic
+from geotally.streaming.jobs import JobOptions, topic_dump_job
+from geotally.streaming.runner import run_to_end
 from geotally.tables import read_table, table_path
 
 KEY = ["topic", "partition", "offset"]
@@ -62,7 +65,10 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_dump(spark: SparkSession, tables_dir: str, topic: str = STAMPED_TOPIC) -> DataFrame:
-    """One topic's records decoded as text, for watching what producers send."""
+    """Print one topic's records decoded as text, to watch what producers send; returns them too."""
+    work = new_work_dir(spark, "topic-dump")
+    opts = JobOptions(out_root=f"{work}/out", checkpoint_root=f"{work}/checkpoints", available_now=True)
+    run_to_end(topic_dump_job(stream_topic(spark, topic, path=table_path(tables_dir, "checkin_messages")), opts))
     return lines(spark, tables_dir, topic).select("partition", "offset", "broker_time", "line")
 
 

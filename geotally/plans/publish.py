@@ -31,16 +31,24 @@ def replay_exports(dump: DataFrame, stamped: bool, *, servers: str | None = None
                    path: str | None = None, topic: str | None = None) -> None:
     """Publish every export line as one unkeyed message, file by file in
     line order; the stamped form appends the send time."""
+    publish_lines(replay_values(dump, stamped), topic or (STAMPED_TOPIC if stamped else PLAIN_TOPIC),
+                  servers=servers, path=path)
+
+
+def replay_values(dump: DataFrame, stamped: bool) -> DataFrame:
+    """The message ``value`` of each export line."""
     if stamped:
-        values = csv_lines.stamped_payload(dump).select("file_path", "line_number", "value")
-    else:
-        values = csv_lines.replay_payload(dump).select(
-            "file_path", "line_number", F.col("payload").alias("value"))
+        return csv_lines.stamped_payload(dump)
+    return csv_lines.replay_payload(dump).withColumnRenamed("payload", "value")
+
+
+def publish_lines(values: DataFrame, topic: str, *, servers: str | None = None,
+                  path: str | None = None) -> None:
+    """Publish rows of ``file_path, line_number, value`` in file and line order."""
     messages = values.select("file_path", "line_number",
                              F.lit(None).cast("binary").alias("key"),
                              F.encode("value", "UTF-8").alias("value"))
-    write_topic(messages, topic or (STAMPED_TOPIC if stamped else PLAIN_TOPIC),
-                servers=servers, path=path, order=["file_path", "line_number"])
+    write_topic(messages, topic, servers=servers, path=path, order=["file_path", "line_number"])
 
 
 def publish_checkins(checkins: DataFrame, *, servers: str | None = None,

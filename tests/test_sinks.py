@@ -71,6 +71,30 @@ def test_replay_to_topic_reads_back(spark, sf001, tmp_path):
     assert sent.exceptAll(expected).count() == 0 and expected.exceptAll(sent).count() == 0
 
 
+def test_replayed_topic_resumes_from_positions(spark, sf001, tmp_path):
+    dump = spark.read.parquet(f"{sf001}/dump_lines.parquet")
+    path = str(tmp_path / "topic")
+    publish.replay_exports(dump, stamped=True, path=path)
+    first = read_topic(spark, "checkins-stamped", path=path)
+    n = first.count()
+    positions = first.groupBy("partition").agg((F.max("offset") + 1).alias("start_offset")).collect()
+    publish.replay_exports(dump, stamped=True, path=path)
+    both = read_topic(spark, "checkins-stamped", path=path)
+    assert both.select("partition", "offset").distinct().count() == 2 * n
+    resumed = read_topic(spark, "checkins-stamped", path=path, positions=spark.createDataFrame(
+        positions, "partition int, start_offset long"))
+    assert resumed.count() == n
+
+
+def test_replays_return_what_was_sent(spark, sf001):
+    from geotally.plans import dumps
+    sent = dumps.replay_stamped_feed(spark, sf001)
+    assert sent.columns == ["file_path", "line_number", "payload", "stamp", "value"]
+    expected = F.concat_ws(",", "payload", F.date_format("stamp", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    assert sent.count() == spark.read.parquet(f"{sf001}/dump_lines.parquet").count()
+    assert sent.where(F.col("value") != expected).count() == 0
+
+
 def test_publish_checkins_reports_refused(spark, sf001, tmp_path):
     rows = spark.read.parquet(f"{sf001}/checkin_events.parquet")
     refused = publish.publish_checkins(rows, path=str(tmp_path / "topic"))
