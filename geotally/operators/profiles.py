@@ -7,7 +7,7 @@ a hot user contributes one partial row per task to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,3 +56,20 @@ def top_location_per_user(checkins: DataFrame) -> DataFrame:
     return (best.join(totals, "user_id")
             .select("user_id", "location_id", "visits", "check_ins",
                     (F.col("visits") / F.col("check_ins")).alias("share")))
+
+
+def monthly_retention(checkins: DataFrame, time_col: str = "check_in_time") -> DataFrame:
+    """Per month of first check-ins, how many of its users are active 0, 1, 2, ... months later."""
+    active = checkins.where(F.col(time_col).isNotNull()).select(
+        "user_id", F.trunc(time_col, "month").alias("month")).distinct()
+    # a user has one row per month here, so these windows stay small
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counts = (active.withColumn("cohort_month", first)
+              .groupBy("cohort_month", later.alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # all users of a cohort are active in its own month
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_users", size).select(
+        "cohort_month", "months_later", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))

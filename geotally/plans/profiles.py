@@ -71,3 +71,21 @@ SELECT user_id, location_id, visits, check_ins::BIGINT AS check_ins,
        visits::DOUBLE / check_ins AS share
 FROM ranked WHERE r = 1
 """
+
+
+def monthly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of each month's new users, the share that checks in again in every later month."""
+    return profiles.monthly_retention(checkins(spark, tables_dir))
+
+
+MONTHLY_USER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, date_trunc('month', make_timestamp(epoch_us(check_in_time)))::DATE AS month
+  FROM checkin_events WHERE check_in_time IS NOT NULL),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_later, cohort_users,
+       count(*) AS active_users, count(*)::DOUBLE / cohort_users AS retention
+FROM active JOIN cohorts ON active.user_id IS NOT DISTINCT FROM cohorts.user_id JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month, cohort_users
+"""

@@ -32,6 +32,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for col in df.columns:
         s = df[col].reset_index(drop=True)
+        if pd.api.types.infer_dtype(s) == "date":
+            s = pd.to_datetime(s)
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             s = s.dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(s):

@@ -33,6 +33,7 @@ CASES = [
     (profiles.user_activity_summary, profiles.USER_ACTIVITY_SUMMARY_SQL),
     (profiles.location_revisits, profiles.LOCATION_REVISITS_SQL),
     (profiles.user_top_location, profiles.USER_TOP_LOCATION_SQL),
+    (profiles.monthly_user_retention, profiles.MONTHLY_USER_RETENTION_SQL),
 ]
 
 
