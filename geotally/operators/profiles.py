@@ -73,3 +73,60 @@ def monthly_retention(checkins: DataFrame, time_col: str = "check_in_time") -> D
     return counts.withColumn("cohort_users", size).select(
         "cohort_month", "months_later", "cohort_users", "active_users",
         (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def weekly_heatmap(checkins: DataFrame, time_col: str = "check_in_time") -> DataFrame:
+    """Visits per location, weekday (1 for Monday to 7 for Sunday) and UTC hour."""
+    return (checkins.where(F.col(time_col).isNotNull())
+            .groupBy("location_id", (F.weekday(time_col) + 1).alias("weekday"), F.hour(time_col).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("num_visits")))
+
+
+def sessions(checkins: DataFrame, gap_seconds: int, time_col: str = "check_in_time") -> DataFrame:
+    """Per user, runs of check-ins that follow each other by at most ``gap_seconds``.
+
+    Check-ins of one user in the same slot of ``gap_seconds`` always share a
+    session.  So slots are aggregated first, and only slots, whose number
+    depends on the time covered and not on the rows, are put in order.
+    """
+    gap = gap_seconds * 1_000_000
+    slots = (checkins.where(F.col(time_col).isNotNull())
+             .groupBy("user_id", F.floor(F.unix_micros(time_col) / gap).alias("slot"), "location_id")
+             .agg(F.min(time_col).alias("first"), F.max(time_col).alias("last"), F.count(F.lit(1)).alias("n")))
+    spans = slots.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    order = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    starts = spans.withColumn("start", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("first"))).select(
+        F.col("user_id").alias("owner"), F.col("slot").alias("owner_slot"),
+        F.last("start", ignorenulls=True).over(order).alias("session_start"))
+    place = F.when(F.col("location_id") != "0", F.col("location_id"))
+    return (slots.join(starts, F.col("user_id").eqNullSafe(F.col("owner")) & (F.col("slot") == F.col("owner_slot")))
+            .groupBy("user_id", "session_start")
+            .agg(F.max("last").alias("session_end"), F.sum("n").alias("check_ins"),
+                 F.count_distinct(place).alias("places"))
+            .select("user_id", "session_start", "session_end",
+                    ((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6).alias("length_seconds"),
+                    "check_ins", "places"))
+
+
+def transitions(checkins: DataFrame, time_col: str = "check_in_time") -> DataFrame:
+    """How often users go from one location to another, and how many users do.
+
+    Visits are put in order within a user's day, then the user's days are
+    linked by their last and first places, so no task orders all visits of a
+    busy user.
+    """
+    visits = checkins.where(F.col(time_col).isNotNull()).select(
+        "user_id", F.to_date(time_col).alias("day"), F.col(time_col).alias("time"), "location_id").distinct()
+    within = Window.partitionBy("user_id", "day").orderBy("time", "location_id")
+    moves = visits.select("user_id", F.col("location_id").alias("from_location"),
+                          F.lead("location_id").over(within).alias("to_location"))
+    visit = F.struct("time", "location_id")
+    days = visits.groupBy("user_id", "day").agg(F.min(visit)["location_id"].alias("first"),
+                                                F.max(visit)["location_id"].alias("last"))
+    overnight = days.select("user_id", F.col("last").alias("from_location"), F.lead("first").over(
+        Window.partitionBy("user_id").orderBy("day")).alias("to_location"))
+    return (moves.unionByName(overnight).where("from_location <> to_location")
+            .groupBy("from_location", "to_location", "user_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("from_location", "to_location")
+            .agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("users")))

@@ -89,3 +89,55 @@ SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_
 FROM active JOIN cohorts ON active.user_id IS NOT DISTINCT FROM cohorts.user_id JOIN sizes USING (cohort_month)
 GROUP BY cohort_month, month, cohort_users
 """
+
+
+def location_activity_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy hours of each place: visits per weekday and hour of the visit time (UTC)."""
+    return profiles.weekly_heatmap(drop_missing_location(checkins(spark, tables_dir)))
+
+
+LOCATION_ACTIVITY_HEATMAP_SQL = """
+SELECT location_id, isodow(check_in_time)::INTEGER AS weekday, hour(check_in_time)::INTEGER AS hour,
+       count(*) AS num_visits
+FROM (SELECT location_id, make_timestamp(epoch_us(check_in_time)) AS check_in_time FROM checkin_events
+      WHERE check_in_time IS NOT NULL AND location_id IS NOT NULL AND location_id <> '0')
+GROUP BY ALL
+"""
+
+
+def user_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's sessions, split where no check-in follows within eight hours."""
+    return profiles.sessions(checkins(spark, tables_dir), gap_seconds=8 * 3600)
+
+
+USER_SESSION_STATS_SQL = """
+WITH paused AS (
+  SELECT user_id, check_in_time, location_id,
+         check_in_time - lag(check_in_time) OVER (PARTITION BY user_id ORDER BY check_in_time) > INTERVAL 8 HOUR
+           AS new_session
+  FROM checkin_events WHERE check_in_time IS NOT NULL),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE new_session) OVER (PARTITION BY user_id ORDER BY check_in_time) AS session
+  FROM paused)
+SELECT user_id, min(check_in_time) AS session_start, max(check_in_time) AS session_end,
+       (epoch_us(max(check_in_time)) - epoch_us(min(check_in_time))) / 1e6 AS length_seconds,
+       count(*) AS check_ins, count(DISTINCT location_id) FILTER (WHERE location_id <> '0') AS places
+FROM numbered GROUP BY user_id, session
+"""
+
+
+def location_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where visitors go next: moves between places, and the users who made them."""
+    return profiles.transitions(drop_missing_location(checkins(spark, tables_dir)))
+
+
+LOCATION_TRANSITIONS_SQL = """
+WITH visits AS (
+  SELECT user_id, location_id AS from_location,
+         lead(location_id) OVER (PARTITION BY user_id ORDER BY check_in_time, location_id) AS to_location
+  FROM checkin_events
+  WHERE check_in_time IS NOT NULL AND location_id IS NOT NULL AND location_id <> '0')
+SELECT from_location, to_location, count(*) AS moves,
+       count(DISTINCT coalesce(user_id::VARCHAR, 'unknown')) AS users
+FROM visits WHERE from_location <> to_location GROUP BY ALL
+"""

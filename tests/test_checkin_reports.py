@@ -34,6 +34,9 @@ CASES = [
     (profiles.location_revisits, profiles.LOCATION_REVISITS_SQL),
     (profiles.user_top_location, profiles.USER_TOP_LOCATION_SQL),
     (profiles.monthly_user_retention, profiles.MONTHLY_USER_RETENTION_SQL),
+    (profiles.location_activity_heatmap, profiles.LOCATION_ACTIVITY_HEATMAP_SQL),
+    (profiles.user_session_stats, profiles.USER_SESSION_STATS_SQL),
+    (profiles.location_transitions, profiles.LOCATION_TRANSITIONS_SQL),
 ]
 
 
@@ -53,3 +56,12 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_frames_equal(actual, duckdb_frame(plans.DAILY_TOP_LOCATIONS_SQL, sf001))
+
+
+def test_sessions_end_after_the_gap_and_not_before(spark):
+    # check-ins made up for this test: exactly the gap apart, then a microsecond more
+    rows = [(1, "2024-01-01 00:00:00", "a"), (1, "2024-01-01 08:00:00", "b"), (1, "2024-01-01 08:00:00", "b"),
+            (1, "2024-01-01 16:00:00.000001", "0"), (2, None, "a")]
+    visits = spark.createDataFrame(rows, "user_id long, time string, location_id string")
+    found = profiles.profiles.sessions(visits.selectExpr("*", "timestamp(time) check_in_time"), 8 * 3600)
+    assert sorted((r.length_seconds, r.check_ins, r.places) for r in found.collect()) == [(0.0, 1, 0), (28800.0, 3, 2)]
