@@ -2,9 +2,11 @@
 
 Strong patterns count on their own: assignments of long values, access key
 ids, and long hexadecimal strings.  Weak parts (short passwords, bare random
-strings) are reported only when an access identifier or an endpoint lies
-within ``REACH`` characters.  That interval join is a sweep over a document's
-parts in text order, so it takes no pairs.
+strings) are reported only when an access identifier or an endpoint lies in
+the same scope, however far away, or within ``REACH`` characters.  Scopes are
+objects in braces, sections below a header, and blocks of lines between blank
+lines or headers; a text of one line has no blocks.  That interval join is a
+sweep over a document's parts in text order, so it takes no pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +29,12 @@ PATTERNS = {
     "identifier": r"AKIA[A-Z0-9]+|(?i:user|username|user_?id|login|account|client_?id)" + VALUE + r"[^\s\"']{3,}",
     "endpoint": r"(?i:https?|ftp|ssh|jdbc:[a-z]+|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s\"']+|"
                 r"(?i:host|hostname|server|endpoint)" + VALUE + r"[^\s\"']{4,}",
+    # bounds of scopes, looked for only in texts with weak parts; objects nest up to four deep
+    "object": r"\{[^{}]*+(?:\{[^{}]*+(?:\{[^{}]*+(?:\{[^{}]*+\}[^{}]*+)*+\}[^{}]*+)*+\}[^{}]*+)*+\}",
+    "header": r"(?m)^[ \t]*\[[^\]\n\",]+\][ \t\r]*$|^##+[ \t][^\n]*$",
+    "blank": r"\n[ \t\r]*\n",
 }
+SCOPES = ["object", "header", "blank"]
 STRONG = ["assign", "access", "hex"]
 #: what a match must also meet; one that fails still uses up its text
 CONDITIONS = {"assign": f"^{ASSIGNMENT}{{12,}}$"}
@@ -43,33 +50,36 @@ def _lengths(text: Column, order: int, kind: str, pattern: str) -> Column:
         F.lit(order).alias("kind_order"), F.lit(kind).alias("kind"),
         F.transform(F.split(text, pattern, -1), F.length).alias("gaps"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), match).alias("matches"))
-    return F.when(text.rlike(pattern), found)
+    wanted = text.rlike(pattern)
+    return F.when(wanted & text.rlike(PATTERNS["weak"]) if kind in SCOPES else wanted, found)
 
 
 def text_parts(docs: DataFrame) -> DataFrame:
-    """Spans of all patterns: ``doc_id, text_hash, kind_order, kind, start, end``.
+    """Spans of all patterns: ``doc_id, text_hash, lined, kind_order, kind, start, end``.
 
     Positions are code points, ends exclusive; they are running sums of the
     lengths of gaps and matches.  Equal rows share their spans.
     """
     kinds = F.array(*[_lengths(F.col("text"), i, k, p) for i, (k, p) in enumerate(PATTERNS.items())])
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(kinds).alias("found"))
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                        F.col("text").contains("\n").alias("lined"), F.explode(kinds).alias("found"))
     places = found.where("found is not null").dropDuplicates(["doc_id", "text_hash", "found"]).select(
-        "doc_id", "text_hash", "found.kind_order", "found.kind",
+        "doc_id", "text_hash", "lined", "found.kind_order", "found.kind",
         F.posexplode(F.arrays_zip("found.gaps", "found.matches")).alias("at", "lengths"))
     key = ["doc_id", "text_hash", "kind_order"]
     so_far = Window.partitionBy(*key).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     length = F.col("lengths.matches.length")
     end = F.sum(F.col("lengths.gaps") + F.coalesce(length, F.lit(0))).over(so_far)
-    placed = places.select(*key, "kind", (end - length).alias("start"), end.alias("end"),
+    placed = places.select(*key, "lined", "kind", (end - length).alias("start"), end.alias("end"),
                            F.col("lengths.matches.valid").alias("valid"))
     return placed.where("valid").drop("valid")
 
 
 def credential_spans(docs: DataFrame) -> DataFrame:
-    """Strong spans, and weak ones (kind ``linked``) next to a complementary part."""
+    """Strong spans, and weak ones (kind ``linked``) with a complementary part near or in their scope."""
     parts = text_parts(docs)
-    order = Window.partitionBy("doc_id", "text_hash").orderBy("start", "kind_order")
+    order = Window.partitionBy("doc_id", "text_hash").orderBy(
+        "start", F.when(F.col("kind").isin(SCOPES), -1).otherwise(F.col("kind_order")))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     after = order.rowsBetween(1, Window.unboundedFollowing)
     strong = F.col("kind").isin(STRONG)
@@ -80,12 +90,26 @@ def credential_spans(docs: DataFrame) -> DataFrame:
                 F.min(F.when(condition, F.col("start"))).over(after))
 
     (covered, covers), (left, right) = nearest(strong), nearest(partner)
-    placed = parts.select("*", covered.alias("covered"), covers.alias("covers"),
+    (header, next_header), (blank, next_blank) = (nearest(F.col("kind") == k) for k in ("header", "blank"))
+    # objects don't overlap, so only the last one that begins before a part can hold it
+    opened = F.last(F.when(F.col("kind") == "object", F.struct("start", "end")), ignorenulls=True).over(before)
+    placed = parts.select("*", opened.alias("object"), header.alias("header"), next_header.alias("next_header"),
+                          blank.alias("blank"), next_blank.alias("next_blank"), covered.alias("covered"), covers.alias("covers"),
                           left.alias("left"), right.alias("right"))
     apart = F.coalesce(F.col("covered") <= F.col("start"), F.lit(True)) & F.coalesce(
         F.col("covers") >= F.col("end"), F.lit(True))
     near = (F.col("start") - F.col("left") <= REACH) | (F.col("right") - F.col("end") <= REACH)
-    linked = (F.col("kind") == "weak") & apart & near
+
+    def shared(begin: Column, end: Column) -> Column:
+        """Whether the scope holds a partner; a missing bound is the text's."""
+        return (F.col("left") > F.coalesce(begin, F.lit(0))) | F.coalesce(F.col("right") < end, F.col("right").isNotNull())
+
+    in_object = (F.col("start") < F.col("object.end")) & shared(F.col("object.start"), F.col("object.end"))
+    in_section = F.col("header").isNotNull() & shared(F.col("header"), F.col("next_header"))
+    in_block = F.col("lined") & shared(F.greatest("header", "blank"), F.least("next_header", "next_blank"))
+    together = F.coalesce(near, F.lit(False)) | F.coalesce(in_object, F.lit(False)) | F.coalesce(
+        in_section, F.lit(False)) | F.coalesce(in_block, F.lit(False))
+    linked = (F.col("kind") == "weak") & apart & together
     return placed.where(strong | linked).select(
         "doc_id", "text_hash", "kind_order", F.when(strong, F.col("kind")).otherwise("linked").alias("kind"),
         "start", "end")
