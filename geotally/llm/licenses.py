@@ -1,15 +1,18 @@
-"""Find licence notices in texts and report how much of which template they hold.
-
-Templates are cut into short word runs, winnowed to the smallest hash of each
-window, and kept in an inverted index.  Fingerprints that a text shares pick
-the candidates; a banded alignment of words around them measures coverage and
-the span in the text.
+"""Find licence notices and texts, and report how much of which template they hold.
+
+Templates are notices that name a licence, standard headers and whole licence
+texts; the latter are cut into passages, so that any part of them is found.
+Runs of words, winnowed to the smallest hash of each window, are kept in an
+inverted index.  Fingerprints that a text shares pick the candidates; a banded
+alignment of words around them measures coverage and the span in the text.  Of
+templates that overlap in a text, the one with most matched words is reported.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +26,51 @@ RUN_WORDS = 3
 WINDOW = 3
 BAND = 6
 MIN_COVERAGE = 0.8
-
-#: notices by which texts name their licence, and the opening words of common licence texts
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                         "except in compliance with the License. You may obtain a copy of the License at",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-           "provided that the following conditions are met:",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                  "GNU General Public License as published by the Free Software Foundation",
-    "MIT": "Released under the MIT License.",
-    "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+#: words of a passage, and of the runs that find it
+PASSAGE = 20
+PASSAGE_RUN = 5
+#: words between two passages of one finding
+GAP = 100
+
+#: names of licences in notices
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD License", "New BSD License"],
+    "BSD": ["BSD License"], "MIT": ["MIT License"], "ISC": ["ISC License"], "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"], "CC0-1.0": ["CC0 1.0", "Creative Commons Zero v1.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"], "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v. 2.0"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
 }
+for _code, _name, _versions in (("GPL", "GNU General Public License", "123"), ("AGPL", "GNU Affero General Public License", "3"),
+                                ("LGPL", "GNU Lesser General Public License", ["2.1", "3"]),
+                                ("LGPL", "GNU Library General Public License", "2")):
+    for _v in _versions:
+        _full = _v if "." in _v else f"{_v}.0"
+        NAMES[f"{_code}-{_full}"] = [f"{n}{between}{v}" for n in (_name, _name[4:], f"GNU {_code}", _code) for between in (
+            " version ", " v", " ") for v in {_v, _full}] + [f"{_code}v{_v}"]
+for _terms, _words in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                       ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _v in ("2.0", "3.0", "4.0"):
+        NAMES[f"CC-{_terms}-{_v}"] = [f"CC {_terms} {_v}", f"Creative Commons {_words} {_v}"]
+LEADS = ["Licensed under", "Licensed under the", "Released under the", "Distributed under the", "under the terms of the",
+         "This work is licensed under the", "This work is licensed under a", "available under the"]
+GNU_HEADER = ("{} is free software: you can redistribute it and/or modify it under the terms of the {{{}}} as published by "
+              "the Free Software Foundation, either {{version {}}} of the License, or (at your option) any later version.")
+
+#: whole texts and headers; words in braces must be in the text as they are
+TEMPLATES = {f"{path.stem} text": path.read_text(encoding="utf-8")
+             for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))} | {
+    "MIT": "Released under the MIT License.",
+    "Apache-2.0 header": "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file "
+                         "except in compliance with the License. You may obtain a copy of the License at",
+    "MPL-2.0 header": "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
+} | {f"{code} header": GNU_HEADER.format("This program", name, version) for code, name, version in (
+    ("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"), ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"))}
 FOUND = "doc_id long, license string, coverage double, start int, end int"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -75,39 +104,99 @@ def aligned(template: np.ndarray, text: np.ndarray, band: int = BAND) -> tuple[i
     return max(best.values(), key=lambda cell: cell[0])
 
 
-class TemplateIndex:
-    """Inverted index from winnowed fingerprints to templates."""
+def _words(text: str) -> np.ndarray:
+    return word_hashes(*text_bytes(pa.array([text])), PUNCTUATION)[0]
+
+
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    return len(words) >= len(phrase) and bool(
+        (np.lib.stride_tricks.sliding_window_view(words, len(phrase)) == phrase).all(axis=1).any())
 
-    def __init__(self, templates: dict[str, str]):
-        self.names = list(templates)
-        self.words, self.places = [], {}
-        for number, text in enumerate(templates.values()):
-            words, _ = word_hashes(*text_bytes(pa.array([text])), PUNCTUATION)
+
+class TemplateIndex:
+    """Inverted index from fingerprints to short templates and to passages of long ones."""
+
+    def __init__(self, templates: list[tuple[str, str]]):
+        self.names, self.words, self.needed = [], [], []
+        #: by length of the runs: fingerprint to (template, first word of the passage, place in it)
+        self.places: dict[int, dict[int, list]] = {RUN_WORDS: {}, PASSAGE_RUN: {}}
+        for number, (name, text) in enumerate(templates):
+            short = len(words := _words(text)) < 3 * PASSAGE
+            self.names.append(name)
             self.words.append(words)
-            runs = runs_hash(words, RUN_WORDS)
-            for place in winnowed(runs).tolist():
-                self.places.setdefault(int(runs[place]), []).append((number, place))
-        self.prints = np.array(sorted(self.places), dtype=np.uint64)
+            self.needed.append([_words(x) for x in re.findall(r"\{(.*?)\}", text)] if short else [])
+            size, length = (RUN_WORDS, len(words)) if short else (PASSAGE_RUN, PASSAGE)
+            for offset in range(0, len(words) if short else len(words) - length + 1, length):
+                runs = runs_hash(words[offset:offset + length], size)
+                # a notice is looked up by its last words, which name the licence
+                chosen = [len(runs) - 1] if self.needed[-1] and len(words) < PASSAGE else winnowed(runs).tolist()
+                for place in chosen:
+                    self.places[size].setdefault(int(runs[place]), []).append((number, offset, place))
+        self.prints = {size: np.array(sorted(places), dtype=np.uint64) for size, places in self.places.items()}
 
     def find(self, words: np.ndarray, first: np.ndarray, min_coverage: float) -> Iterator[tuple]:
         """``(row, name, coverage, first word, last word)``, words counted from the row's first."""
-        runs = runs_hash(words, RUN_WORDS)
-        at = np.minimum(np.searchsorted(self.prints, runs), len(self.prints) - 1)
-        hits = np.flatnonzero(self.prints[at] == runs)
-        rows = np.searchsorted(first, hits, side="right") - 1
-        done: dict[tuple[int, int], int] = {}
-        for hit, row in zip(hits.tolist(), rows.tolist()):
-            for number, place in self.places[int(runs[hit])]:
-                if hit < done.get((row, number), 0):
-                    continue
-                begin = max(int(first[row]), hit - place - BAND)
-                template = self.words[number]
-                text = words[begin:min(int(first[row + 1]), hit - place + len(template) + BAND)]
-                count, low, high = aligned(template, text)
-                if count >= min_coverage * len(template):
-                    done[row, number] = begin + high + 1
-                    yield (row, self.names[number], count / len(template),
-                           begin + low - int(first[row]), begin + high - int(first[row]))
+        matches: dict[int, dict[int, list]] = {}
+        for size, prints in self.prints.items():
+            runs = runs_hash(words, size)
+            if not len(prints) or not len(runs):
+                continue
+            at = np.minimum(np.searchsorted(prints, runs), len(prints) - 1)
+            hits = np.flatnonzero(prints[at] == runs)
+            rows = np.searchsorted(first, hits, side="right") - 1
+            done: dict[tuple[int, int, int], int] = {}
+            for hit, row in zip(hits.tolist(), rows.tolist()):
+                for number, offset, place in self.places[size][int(runs[hit])]:
+                    if hit < done.get((row, number, offset), 0):
+                        continue
+                    template = self.words[number] if size == RUN_WORDS else self.words[number][offset:offset + PASSAGE]
+                    begin, end = max(int(first[row]), hit - place), min(int(first[row + 1]), hit - place + len(template))
+                    if end - begin == len(template) and (words[begin:end] == template).all():
+                        count, low, high = len(template), begin, end - 1
+                    else:
+                        begin = max(int(first[row]), begin - BAND)
+                        count, low, high = aligned(template, words[begin:min(int(first[row + 1]), end + BAND)])
+                        low, high = begin + low, begin + high
+                    if count >= min_coverage * len(template) and all(
+                            _holds(words[low:high + 1], x) for x in self.needed[number]):
+                        done[row, number, offset] = high + 1
+                        matches.setdefault(row, {}).setdefault(number, []).append((low, high, offset, count))
+        for row in sorted(matches):
+            begin, end = int(first[row]), int(first[row + 1])
+            found = [x for number, parts in matches[row].items() for x in self._joined(words, begin, end, number, sorted(parts))]
+            for name, coverage, low, high in self._best(found, min_coverage):
+                yield row, name, coverage, low - begin, high - begin
+
+    def _joined(self, words: np.ndarray, begin: int, end: int, number: int, parts: list) -> Iterator[tuple]:
+        """Findings ``(score, coverage, name, first, last)``: passages that follow each other, and equal words beside them."""
+        template, groups = self.words[number], []
+        for part in parts:
+            if groups and part[2] > groups[-1][-1][2] and part[0] - groups[-1][-1][1] <= GAP:
+                groups[-1].append(part)
+            else:
+                groups.append([part])
+        for group in groups:
+            low, high, count = group[0][0], group[-1][1], sum(x[3] for x in group)
+            if len(template) >= 3 * PASSAGE:
+                before, after = group[0][2], group[-1][2] + PASSAGE
+                while before > 0 and low > begin and words[low - 1] == template[before - 1]:
+                    before, low, count = before - 1, low - 1, count + 1
+                while after < len(template) and high + 1 < end and words[high + 1] == template[after]:
+                    after, high, count = after + 1, high + 1, count + 1
+            # a longer notice must not win by words that only happen to stand before a shorter one
+            missing = len(template) - count if len(template) < 3 * PASSAGE else 0
+            yield count - missing, count / len(template), self.names[number], low, high
+
+    @staticmethod
+    def _best(found: list, min_coverage: float) -> list[tuple]:
+        """Of overlapping findings the one with most words; part of a text that licences share names them all."""
+        chosen = []
+        for count, coverage, name, low, high in sorted(found, key=lambda x: (-x[0], -x[1], x[2])):
+            if all(high < c[2] or low > c[3] for c in chosen):
+                names = [name] if coverage >= min_coverage else sorted(
+                    {x[2] for x in found if x[0] == count and x[3] <= high and x[4] >= low})
+                chosen.append((" or ".join(names), coverage, low, high))
+        return sorted(chosen, key=lambda x: x[2])
 
 
 def license_notices(docs: DataFrame, templates: dict[str, str] | None = None,
@@ -115,11 +204,13 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None,
     """``doc_id, license, coverage, start, end`` of each notice found.
 
     ``coverage`` is the share of the template's words, ``start`` and ``end``
-    are code points.  A template has at least three words.  Case and ASCII
+    are code points.  A template has at least three words; of one with 60 or
+    more, parts are reported too, with the share they hold.  Case and ASCII
     punctuation don't count.  Null and empty texts have no notices; repeated
     rows give repeated rows.
     """
-    index = TemplateIndex(templates or TEMPLATES)
+    notices_ = [(name, f"{lead} {{{words}}}") for name, all_names in NAMES.items() for words in all_names for lead in LEADS]
+    index = TemplateIndex(list(templates.items()) if templates else [*TEMPLATES.items(), *notices_])
 
     def notices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -57,6 +57,22 @@ def test_license_notices(spark):
     assert {(r[0], r[1]) for r in got} == {(0, "MIT"), (1, "MIT text")}
 
 
+def test_parts_and_versions_of_licenses(spark):
+    gpl, agpl, bsd = (licenses.TEMPLATES[f"{x} text"] for x in ("GPL-3.0", "AGPL-3.0", "BSD-3-Clause"))
+    texts = ["This work is licensed under the GNU General Public License, version 2.", gpl, agpl, gpl[len(gpl) // 2:],
+             bsd, licenses.TEMPLATES["ISC text"], "This work is licensed under the GNU General Public License, version 7.",
+             f"{prose(1, 30)} {bsd[-500:]}", "Licensed under CC BY-NC 4.0.",
+             "What is this?\nLicensed under the Apache License, Version 2.0."]
+    got = {}
+    for r in licenses.license_notices(docs_of(spark, texts)).collect():
+        got.setdefault(r["doc_id"], []).append((r["license"], r["coverage"]))
+    assert got[0] == [("GPL-2.0", 1.0)] and got[8] == [("CC-BY-NC-4.0", 1.0)] and 6 not in got
+    assert got[9] == [("Apache-2.0", 1.0)]
+    assert [max(got[i], key=lambda x: x[1])[0] for i in (1, 2, 3, 4, 5)] == [
+        "GPL-3.0 text", "AGPL-3.0 text", "GPL-3.0 text", "BSD-3-Clause text", "ISC text"]
+    assert "BSD-3-Clause text" in got[7][0][0] and got[7][0][1] < 0.8
+
+
 def filled(sizes, weights, most):
     """Targets by sharing again and again."""
     target, open_, left = [0.0] * len(sizes), set(range(len(sizes))), float(sum(sizes))
