@@ -14,9 +14,9 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from geotally.plans import checkins, dumps, messages, profiles, streams
+from geotally.plans import checkins, dumps, history, live, messages, places, profiles, streams
 
-_MODULES = (checkins, messages, dumps, profiles, streams)
+_MODULES = (checkins, messages, dumps, profiles, streams, history, live, places)
 
 
 def jobs() -> dict[str, Callable]:

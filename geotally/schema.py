@@ -29,6 +29,15 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# A record of the relay feed; a message sent again keeps its ``send_id``.
+RELAY_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("send_id", T.LongType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 # Topics of the check-in feed: six fields plus the producer's send time,
 # six fields, and raw CSV export lines.
 STAMPED_TOPIC = "checkins-stamped"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators.joins import lookup_table
-from geotally.schema import TOPIC_SCHEMA
+from geotally.schema import RELAY_SCHEMA, TOPIC_SCHEMA
 
 
 def _parquet_source(reader, path: str):
@@ -76,3 +76,11 @@ def stream_topic(spark: SparkSession, topic: str, *, path: str | None = None,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _parquet_source(reader, path).where(F.col("topic") == topic)
+
+
+def stream_relay(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The relay feed's records (file or folder of Parquet) as a stream."""
+    reader = spark.readStream.schema(RELAY_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _parquet_source(reader, path)
