@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.llm.components import connected_components
+from geotally.llm.screen import split_by_partner
 from geotally.llm.staging import read_table, staged
 from geotally.llm.words import mixed, shingle_sets
 
@@ -334,8 +335,9 @@ def similar_sets(docs: DataFrame, profiles: DataFrame, like: Similarity) -> Data
     groups = staged(candidate_groups(sketch_words(docs, like)).distinct(), "groups")
     chosen = profiles.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("chosen"))
     chosen = staged(chosen.join(groups.select("node").distinct(), "node").select("chosen"), "chosen")
-    sets = staged(shingle_tables(docs.join(chosen, docs["doc_id"].cast("long") == chosen["chosen"], "left_semi"),
-                                 like).dropDuplicates(["node"]), "sets")
+    # a few sets more than needed, but no text is shuffled to find them
+    _, possible = split_by_partner(docs.select("doc_id", "text"), docs["doc_id"].cast("long"), chosen)
+    sets = staged(shingle_tables(possible, like).dropDuplicates(["node"]), "sets")
 
     spread = groups.groupBy("node").agg(F.count(F.lit(1)).alias("n"))
     leaders = groups.join(spread, "node").groupBy("grp").agg(F.max(F.struct("n", "node"))["node"].alias("a"))
@@ -373,7 +375,8 @@ def without_near_copies(docs: DataFrame, like: Similarity = Similarity()) -> Dat
     """The documents, columns unchanged, with only the smallest id of each group of near copies."""
     copies = staged(near_copy_groups(docs, like).where("component_id <> doc_id").select(
         F.col("doc_id").alias("copy_id")).distinct(), "copies")
-    return docs.join(copies, docs["doc_id"].cast("long") == copies["copy_id"], "left_anti")
+    kept, possible = split_by_partner(docs, docs["doc_id"].cast("long"), copies)
+    return kept.unionByName(possible.join(copies, possible["doc_id"].cast("long") == copies["copy_id"], "left_anti"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.llm.cuckoo import CuckooFilter
+from geotally.llm.screen import split_by_partner
 from geotally.llm.staging import read_table, staged
 
 WHITE_SPACE = " \t\n\r\x0b\x0c"
@@ -172,10 +173,13 @@ class LineIndex:
         """
         shared = self.counts.where(F.col("n_docs") >= min_docs).select(*KEY, "last_doc")
         drops = self.holdings.join(shared, KEY).where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
-        drops = drops.groupBy("doc_id").agg(F.array_distinct(F.flatten(
-            F.collect_list("line_numbers"))).alias("dropped")).withColumnRenamed("doc_id", "dropped_from")
-        rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"))
-        joined = rows.join(drops, F.col("document.doc_id").cast("long").eqNullSafe(F.col("dropped_from")), "left")
+        drops = staged(drops.groupBy("doc_id").agg(F.array_distinct(F.flatten(
+            F.collect_list("line_numbers"))).alias("dropped")).withColumnRenamed("doc_id", "dropped_from"), "drops")
+        # only documents that lose lines are shuffled
+        whole, others = (part.select(F.struct(*[part[c] for c in docs.columns]).alias("document")) for part in split_by_partner(
+            docs, docs["doc_id"].cast("long"), drops.select("dropped_from")))
+        joined = others.join(drops, F.col("document.doc_id").cast("long").eqNullSafe(F.col("dropped_from")), "left").select(
+            "document", "dropped").unionByName(whole.withColumn("dropped", F.lit(None).cast("array<int>")))
         text = F.coalesce("document.text", F.lit(""))
         # a projection of its own, so that a text is split once and not once per line
         split = joined.select("document", "dropped", text.alias("text"), F.split(text, "\n", -1).alias("lines"))

@@ -57,8 +57,8 @@ def _beginning(stems: list[str]) -> str:
     return r"(?:^|[^\pL])(?:" + "|".join(sorted(stems)) + ")"
 
 
-def text_features(docs: DataFrame, stems: tuple[list[str], list[str]]) -> DataFrame:
-    """``row`` (the input row without its text, as a struct) and the features of its text.
+def text_features(docs: DataFrame, stems: tuple[list[str], list[str]], keep_text: bool = False) -> DataFrame:
+    """``row`` (the input row as a struct, by default without its text) and the features of its text.
 
     Patterns run in linear time over whole Arrow columns.
     """
@@ -88,7 +88,7 @@ def text_features(docs: DataFrame, stems: tuple[list[str], list[str]]) -> DataFr
                 pc.divide(count(r"\pL[0-9@$*!]+\pL"), per_word)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *values], names=["row", *FEATURES])
 
-    row = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row")
+    row = F.struct(*[docs[c] for c in docs.columns if keep_text or c != "text"]).alias("row")
     rows = docs.select(row, "text")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, " + ", ".join(f"{f} double" for f in FEATURES)
     return rows.mapInArrow(features, schema)
@@ -148,9 +148,9 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None
     base_rate: float
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``row`` (all columns of ``docs`` but the text) and ``score``, for each row."""
-        features = text_features(docs, self.stems)
+    def score(self, docs: DataFrame, keep_text: bool = False) -> DataFrame:
+        """``row`` (all columns of ``docs``, by default but the text) and ``score``, for each row."""
+        features = text_features(docs, self.stems, keep_text)
         if self.trees is None:
             return features.select("row", F.lit(self.base_rate).alias("score"))
         scored = self.calibration.transform(_raw_scores(self.trees, features))
@@ -196,12 +196,8 @@ def held_out(doc_id: Column) -> Column:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents, columns unchanged, that score below ``threshold``."""
-    model = fit_toxicity(docs, labels)
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    scored = model.score(docs.select(key.alias("key"), "text"))
-    toxic = staged(scored.where(F.col("score") >= threshold).select("row.key").distinct(), "toxic")
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["key.doc_id"])
-                     & (F.xxhash64(docs["text"]) == toxic["key.text_hash"]), "left_anti")
+    scored = fit_toxicity(docs, labels).score(docs, keep_text=True)
+    return scored.where(F.col("score") < threshold).select("row.*")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
