@@ -3,12 +3,9 @@
 A streaming job on a processing-time trigger sees, in micro-batch ``b``,
 the records that arrived during the ``b``-th trigger interval.  Given the
 broker's append time of every record, the output of such a job is a pure
-function of the records, and these operators compute it in one batch job:
-
-* update mode without a watermark emits, after each batch, the running
-  count of every group the batch touched;
-* a watermark (largest event time seen minus a delay) drops rows of
-  windows that closed before the batch's late-row watermark.
+function of the records: update mode without a watermark emits, after each
+batch, the running count of every group the batch touched.  These operators
+compute it in one batch job.
 """
 
 from __future__ import annotations
@@ -16,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotally.operators.joins import lookup_table
 from geotally.operators.windows import window_column
 from geotally.schema import WINDOW
 
@@ -44,46 +40,3 @@ def running_window_counts(rows: DataFrame, time_col: str = "time_stamp",
         "batch_start", F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"), key,
         F.sum("_n").over(running).alias("num_visits"))
-
-
-def batch_clock(rows: DataFrame, delay_seconds: float,
-                time_col: str = "time_stamp") -> DataFrame:
-    """Per trigger interval: the largest event time seen before it, and the
-    watermark Spark applies to its late rows.
-
-    After a batch Spark sets the watermark to the largest event time seen
-    so far minus the delay; the filter on late rows in batch ``b`` uses the
-    watermark that was current when batch ``b-1`` ran, i.e. the one set
-    after batch ``b-2``.  The result has one row per batch, a table that
-    grows with the length of the replay, not with its volume.
-    """
-    per_batch = rows.groupBy("batch_start").agg(F.max(time_col).alias("_max_time"))
-    order = Window.orderBy("batch_start")
-    before = F.max("_max_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    two_before = F.max("_max_time").over(order.rowsBetween(Window.unboundedPreceding, -2))
-    return per_batch.select(
-        "batch_start", before.alias("max_seen_before"),
-        (two_before - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("late_watermark"))
-
-
-def late_row_revisions(rows: DataFrame, delay_seconds: float,
-                       time_col: str = "time_stamp", size: str = WINDOW,
-                       key: str = "location_id") -> DataFrame:
-    """Rows that arrive after their window has ended, and their fate.
-
-    Without a watermark every such row revises its old window.  With a
-    watermark of ``delay_seconds`` a row is dropped once its window ended
-    at or before the batch's late-row watermark.
-    """
-    clock = lookup_table(batch_clock(rows, delay_seconds, time_col))
-    win = window_column(time_col, size)
-    return (rows.where(F.col(time_col).isNotNull())
-            .join(clock, "batch_start")
-            .select("partition", "offset", "batch_start", time_col,
-                    win.start.alias("window_start"), win.end.alias("window_end"), key,
-                    "max_seen_before", "late_watermark")
-            .where(F.col("window_end") <= F.col("max_seen_before"))
-            .withColumn("lateness_seconds",
-                        (F.unix_micros("max_seen_before") - F.unix_micros(time_col)) / 1e6)
-            .withColumn("dropped_with_watermark",
-                        F.coalesce(F.col("window_end") <= F.col("late_watermark"), F.lit(False))))

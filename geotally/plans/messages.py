@@ -151,14 +151,6 @@ def top_locations_per_batch_job(spark: SparkSession, tables_dir: str, n: int = 2
     return top_locations_per_batch(spark, tables_dir, n)
 
 
-def late_row_revisions(spark: SparkSession, tables_dir: str,
-                       delay_seconds: float = 600.0) -> DataFrame:
-    """Late stamped rows: each revises an old window without a watermark;
-    ``dropped_with_watermark`` tells which a delay of ten minutes drops."""
-    rows = batches.with_trigger_interval(stamped_checkins(spark, tables_dir))
-    return batches.late_row_revisions(rows, delay_seconds)
-
-
 # --- the plain feed --------------------------------------------------------
 
 def plain_good_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from geotally.operators.messages import decode_messages, good_lines, valid_lines
 from geotally.schema import PLAIN_TOPIC, STAMPED_TOPIC
 from geotally.session import new_work_dir, use_utc
-from geotally.sinks.keyed import read_keyed
+from geotally.sinks.keyed import read_keyed, read_log
+from geotally.sinks.tables import read_latest_version
 from geotally.sources.tables import stream_checkins
 from geotally.sources.topic import read_topic, stream_topic
 from geotally.streaming import jobs, tables
+from geotally.streaming.queries import stamped_input
 from geotally.streaming.runner import run_all, run_to_end
 from geotally.tables import table_path
 
@@ -87,7 +89,7 @@ def overwrite_visits_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "overwrite")
     run_to_end(tables.overwrite_current(_checkin_stream(spark, tables_dir), f"{work}/out",
                                         f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out").select(
+    return read_latest_version(spark, f"{work}/out").select(
         "window_start", "window_end", "location_id", "num_visits")
 
 
@@ -109,6 +111,40 @@ def ingest_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "location_id", "time_spent", "time_stamp")
 
 
+def arrive_in_steps(records: DataFrame, folder: str, steps: int) -> None:
+    """Write topic records as files that follow each other in time of arrival."""
+    first, last = records.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    span = ((last or 0) - (first or 0)) // steps + 1
+    for step in range(steps):
+        begin = (first or 0) + step * span
+        (records.where((F.unix_micros("timestamp") >= begin) & (F.unix_micros("timestamp") < begin + span))
+         .coalesce(1).write.parquet(f"{folder}/step={step:04d}"))
+
+
+def late_row_revisions(spark: SparkSession, tables_dir: str, delay: str = "10 minutes", steps: int = 12) -> DataFrame:
+    """Windows that late check-ins revised after they were given out, and how many of their check-ins a watermark drops
+
+    The stamped topic arrives in steps and goes through the visits job twice,
+    without a watermark and with one of ten minutes.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "late-rows")
+    arrive_in_steps(read_topic(spark, STAMPED_TOPIC, path=table_path(tables_dir, "checkin_messages")), f"{work}/topic", steps)
+    queries = []
+    for name, bound in (("open", None), ("bounded", delay)):
+        topic = stream_topic(spark, STAMPED_TOPIC, path=f"{work}/topic", max_files_per_trigger=1)
+        queries.append(tables.revise_visits(stamped_input(topic), f"{work}/{name}", f"{work}/checkpoint-{name}", bound,
+                                            name=f"visits_{name}"))
+    run_all(spark, queries)
+    keys = ["window_start", "window_end", "location_id"]
+    revised = read_log(spark, f"{work}/open").groupBy(*keys).agg(
+        F.max("num_visits").alias("num_visits"), (F.count(F.lit(1)) - 1).alias("revisions"))
+    bounded = read_log(spark, f"{work}/bounded").groupBy(*keys).agg(F.max("num_visits").alias("kept"))
+    dropped = F.col("num_visits") - F.coalesce("kept", F.lit(0))
+    return revised.join(bounded, keys, "left").select(*keys, "num_visits", "revisions", dropped.alias("dropped_with_watermark")).where(
+        (F.col("revisions") > 0) | (F.col("dropped_with_watermark") > 0))
+
+
 def replay_options(spark: SparkSession, purpose: str) -> jobs.JobOptions:
     work = new_work_dir(spark, purpose)
     return jobs.JobOptions(out_root=f"{work}/out", checkpoint_root=f"{work}/checkpoints",
@@ -216,7 +252,9 @@ def fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the three stamped-topic and the four plain-topic jobs; per job, the number
     of result rows its sinks hold, and of time-series points (null: the job writes none)."""
     opts = replay_options(spark, "fan-out")
-    jobs.fan_out(spark, _stamped_stream(spark, tables_dir), opts)
+    records = _stamped_stream(spark, tables_dir)
+    run_to_end(jobs.land_stamped_rows(records, opts))
+    jobs.fan_out(spark, jobs.landed_rows(records, opts), opts)
     parts = []
     for name in ("user_location_stats", "distinct_users", "batch_top_visits"):
         rows = spark.read.parquet(f"{opts.out_root}/{name}/rows").agg(

@@ -87,7 +87,21 @@ def _rows_and_points(name: str, opts: JobOptions, keys: list[str], measurement:
 # --- stamped topic ------------------------------------------------------------
 
 def _stamped(records: DataFrame, opts: JobOptions) -> DataFrame:
-    return with_watermark(stamped_input(records), "time_stamp", opts.watermark_delay)
+    """Typed rows of raw records, or of those that ``land_stamped_rows`` has parsed."""
+    rows = records if "time_stamp" in records.columns else stamped_input(records)
+    return with_watermark(rows, "time_stamp", opts.watermark_delay)
+
+
+def land_stamped_rows(records: DataFrame, opts: JobOptions) -> StreamingQuery:
+    """Parse the stamped topic once, into a table that any number of jobs can follow."""
+    return _start(stamped_input(records).writeStream.format("parquet").outputMode("append")
+                  .option("path", f"{opts.out_root}/parsed_stamped"), "parsed_stamped", opts)
+
+
+def landed_rows(records: DataFrame, opts: JobOptions) -> DataFrame:
+    """The rows of the landed stamped topic, as a stream."""
+    schema = stamped_input(records).schema
+    return records.sparkSession.readStream.schema(schema).parquet(f"{opts.out_root}/parsed_stamped")
 
 
 def window_stats_job(records: DataFrame, opts: JobOptions,

@@ -5,6 +5,7 @@
 * ``leaderboard_on_close``: each closed window's top locations, ranked once;
 * ``overwrite_current``: a table replaced by the complete current result
   after every micro-batch;
+* ``revise_visits``: visits per window as a log of every revision;
 * ``ingest_to_table``: a topic landed as a typed table, exactly once across
   restarts (the file sink commits each batch in its own log).
 """
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geotally.operators.filters import drop_missing_location
 from geotally.operators.messages import decode_messages, drop_header_lines, parse_lenient
 from geotally.sinks.keyed import write_keyed
+from geotally.sinks.tables import write_new_version
 from geotally.streaming.queries import rank_batch, windowed_visits
 from geotally.streaming.runner import start
 
@@ -49,16 +51,35 @@ def leaderboard_on_close(checkins: DataFrame, out_path: str, checkpoint: str, n:
 def overwrite_current(checkins: DataFrame, out_path: str, checkpoint: str,
                       time_col: str = "time_stamp", available_now: bool = True,
                       trigger: str | None = None) -> StreamingQuery:
-    """Keep ``out_path`` equal to the complete current visits per window."""
+    """Keep the versioned table ``out_path`` equal to the complete current visits per window.
+
+    Readers have the version before until the next one is complete.
+    """
     visits = windowed_visits(checkins, time_col)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        write_new_version(batch, out_path)
 
     writer = visits.writeStream.outputMode("complete").foreachBatch(write)
     return start(writer, "overwrite_current", checkpoint, trigger, available_now)
 
 
+def revise_visits(checkins: DataFrame, out_path: str, checkpoint: str, delay: str | None = None,
+                  time_col: str = "time_stamp", available_now: bool = True, trigger: str | None = None,
+                  name: str = "revise_visits") -> StreamingQuery:
+    """Log the count of every (window, location) that a micro-batch changes.
+
+    Without a ``delay`` a late row revises its window however old; with one, rows
+    of windows that ended before the watermark are dropped.
+    """
+    visits = windowed_visits(checkins, time_col, delay=delay)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_keyed(batch, out_path, batch_id, ["window_start", "location_id"], unique=True)
+
+    return start(visits.writeStream.outputMode("update").foreachBatch(write), name, checkpoint, trigger, available_now)
+
+
 def ingest_to_table(records: DataFrame, out_path: str, checkpoint: str,
                     available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
     """Land stamped-topic records as typed rows with partition and offset.

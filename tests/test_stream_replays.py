@@ -67,3 +67,35 @@ def test_plain_fan_out_holds_the_latest_windows(spark, sf001):
         for r in sorted(rows, key=lambda r: (r["window_start"], r.get("counts", 0))):
             want[table, r[key]] = (r.get("max"), r.get("min"), r.get("mean"), r.get("counts", r.get("num_visits")))
     assert got == want
+
+
+def test_late_rows_revise_windows_and_a_watermark_drops_them(spark, tmp_path):
+    # made-up lines: A@7 arrives when a watermark of ten minutes has passed its window, B@1005 within the ten minutes
+    import datetime as dt
+    from geotally.schema import TOPIC_SCHEMA
+    base = dt.datetime(2024, 1, 1)
+    arrivals = [(0, "A", 1), (0, "A", 2), (1000, "B", 1000), (2000, "C", 1500), (3000, "A", 7), (3000, "B", 1005), (4000, "C", 4000)]
+    rows = [("checkins-stamped", 0, i, base + dt.timedelta(seconds=at), 0, None,
+             f"1,2024-01-01T00:00:00Z,1.0,2.0,{place},5,{base + dt.timedelta(seconds=sent)}".encode())
+            for i, (at, place, sent) in enumerate(arrivals)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "checkin_messages.parquet"))
+
+    def report(delay):
+        return {(r.location_id, (r.window_start - base).seconds): (r.num_visits, r.revisions, r.dropped_with_watermark)
+                for r in streams.late_row_revisions(spark, str(tmp_path), delay, steps=5).collect()}
+
+    assert report("10 minutes") == {("A", 0): (3, 1, 1), ("B", 1000): (2, 1, 0)}
+    assert report("2 hours") == {("A", 0): (3, 1, 0), ("B", 1000): (2, 1, 0)}
+
+
+def test_fan_out_runs_all_results_from_parsed_topics(spark, sf001):
+    from geotally.plans import messages
+    got = {r["query"]: (r.result_rows, r.points) for r in streams.fan_out_job(spark, sf001).collect()}
+    stats, users = (job(spark, sf001).count() for job in (streams.window_stats_stream_job, streams.distinct_users_stream_job))
+    want = {"user_location_stats": (stats, stats), "distinct_users": (users, users), "batch_top_visits": (2, 2)}
+    for name, report in (("min_max", "location_min_max_by_arrival"), ("mean", "location_mean_by_arrival"),
+                         ("location_user_counts", "location_user_counts_by_arrival"), ("top_n_locations", "top_locations_by_arrival")):
+        want[name] = (getattr(messages, report)(spark, sf001).count(), None)
+    # one row of statistics has no point if all its values are missing
+    points = got["user_location_stats"][1]
+    assert got | {"user_location_stats": (got["user_location_stats"][0], stats)} == want and 0.9 * stats < points <= stats

@@ -228,22 +228,6 @@ def test_stamped_job_watermark_drops_late_rows(spark, tmp_path):
         assert counts_a == expected_a
 
 
-def test_late_row_analysis_matches_the_stream(spark):
-    from geotally.operators.batches import late_row_revisions
-    rows = []
-    for b, batch in enumerate(BATCHES + [["A@8"]]):
-        for item in batch:
-            loc, sec = item.split("@")
-            rows.append((0, len(rows), BASE + dt.timedelta(seconds=10 * b), loc,
-                         BASE + dt.timedelta(seconds=int(sec))))
-    df = spark.createDataFrame(rows, "partition int, offset long, batch_start timestamp, "
-                                     "location_id string, time_stamp timestamp")
-    late = {r.offset: r.dropped_with_watermark for r in late_row_revisions(df, 0.0).collect()}
-    # A@7 arrives after window [0, 10) has ended and is dropped, as in the
-    # append-mode stream; A@8 one batch later is dropped as well
-    assert late == {8: True, 9: True}
-
-
 def test_update_mode_replay_equals_a_real_stream(spark, sf001, tmp_path):
     """One file per 10-second broker interval, one micro-batch per file: the
     real update-mode stream and the replay computation agree batch by batch."""
