@@ -175,10 +175,10 @@ class LineIndex:
         drops = self.holdings.join(shared, KEY).where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
         drops = staged(drops.groupBy("doc_id").agg(F.array_distinct(F.flatten(
             F.collect_list("line_numbers"))).alias("dropped")).withColumnRenamed("doc_id", "dropped_from"), "drops")
-        # only documents that lose lines are shuffled
+        # only documents that lose lines are shuffled, in the same way at every size of the table
         whole, others = (part.select(F.struct(*[part[c] for c in docs.columns]).alias("document")) for part in split_by_partner(
             docs, docs["doc_id"].cast("long"), drops.select("dropped_from")))
-        joined = others.join(drops, F.col("document.doc_id").cast("long").eqNullSafe(F.col("dropped_from")), "left").select(
+        joined = others.join(drops.hint("merge"), F.col("document.doc_id").cast("long").eqNullSafe(F.col("dropped_from")), "left").select(
             "document", "dropped").unionByName(whole.withColumn("dropped", F.lit(None).cast("array<int>")))
         text = F.coalesce("document.text", F.lit(""))
         # a projection of its own, so that a text is split once and not once per line
