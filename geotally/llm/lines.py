@@ -10,6 +10,9 @@ A new batch of documents asks the filters which of its lines are known, and
 only those look up the exact counts.  Deleting documents lowers the counts and
 takes lines without references out of the filters, so an insertion can be
 undone.  Every step returns a new index and leaves the old one readable.
+
+A whole corpus is loaded in ``LOADS`` parts, one after the other, each through
+the filters of those before it.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ WHITE_SPACE = " \t\n\r\x0b\x0c"
 MIN_CHARS = 40
 MIN_DOCS = 5
 LINES_PER_SHARD = 500_000
+LOADS = 3
 KEY = ["key_a", "key_b"]
 HOLDINGS = "doc_id long, key_a long, key_b long, line_numbers array<int>"
 
@@ -118,15 +122,21 @@ class LineIndex:
     filters: DataFrame
     shards: int
     min_chars: int
+    lines_per_shard: int
 
     @classmethod
     def build(cls, docs: DataFrame, min_chars: int = MIN_CHARS,
-              lines_per_shard: int = LINES_PER_SHARD) -> LineIndex:
-        """Index a first batch of documents."""
+              lines_per_shard: int = LINES_PER_SHARD, loads: int = LOADS) -> LineIndex:
+        """Index a corpus, loaded in ``loads`` parts of about equal size."""
         holdings = staged(line_holdings(docs, min_chars), "line-holdings")
-        counts = staged(_counted(holdings), "line-counts")
+        parts = [holdings.where(F.pmod(F.xxhash64("doc_id"), F.lit(loads)) == load) for load in range(loads)]
+        counts = staged(_counted(parts[0]), "line-counts")
         shards = 1 + counts.count() // lines_per_shard
-        return cls(holdings, counts, staged(_filters_of(counts, shards), "line-filters"), shards, min_chars)
+        index = cls(parts[0], counts, staged(_filters_of(counts, shards), "line-filters"),
+                    shards, min_chars, lines_per_shard)
+        for part in parts[1:]:
+            index = index._add(part)
+        return replace(index, holdings=holdings)
 
     def known_lines(self, lines: DataFrame) -> DataFrame:
         """Exact counts of those ``lines`` (``key_a, key_b``) that the index has."""
@@ -136,7 +146,9 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents that the index does not hold yet."""
-        batch = staged(line_holdings(docs, self.min_chars), "line-holdings")
+        return self._add(staged(line_holdings(docs, self.min_chars), "line-holdings"))
+
+    def _add(self, batch: DataFrame) -> LineIndex:
         new = staged(_counted(batch), "line-counts")
         known = staged(self.known_lines(new), "line-counts")
         merged = known.unionByName(new).groupBy(*KEY).agg(
@@ -157,6 +169,11 @@ class LineIndex:
 
     def _next(self, holdings: DataFrame, counts: DataFrame, changes: DataFrame) -> LineIndex:
         counts = staged(counts, "line-counts")
+        shards = 1 + counts.count() // self.lines_per_shard
+        if shards > 2 * self.shards:
+            # the shards have outgrown their size: deal all lines over more of them
+            return replace(self, holdings=holdings, counts=counts, shards=shards,
+                           filters=staged(_filters_of(counts, shards), "line-filters"))
         filters = staged(_on_shards(changes.select(_shard(self.shards), *KEY, "added"), self.filters,
                                     _changed, "shard int, filter binary"), "line-filters")
         full = filters.where(F.length("filter") == 0).select("shard")
