@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,14 +87,22 @@ class PassageIndex:
             seed = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
             rows, items = row[pair], owner[seed]
             at_doc, at = found[pair], at_item[seed]
-            order = np.lexsort((items, rows))
-            cuts = np.flatnonzero(np.diff(rows[order]) | np.diff(items[order])) + 1
-            for group in np.split(order, cuts) if len(order) else []:
-                item = items[group[0]]
+            order = np.lexsort((at, items, rows))
+            rows, items, at_doc, at = rows[order], items[order], at_doc[order], at[order]
+            cuts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(items, prepend=-1))
+            if not len(cuts):
+                continue
+            # words of the item that its seeds can cover at most; most pairs share only a phrase
+            ahead = np.minimum(np.diff(at, append=0), n)
+            ahead[np.append(cuts[1:], len(at)) - 1] = n
+            reach = np.add.reduceat(ahead, cuts) >= min_coverage * self.lengths[items[cuts]]
+            for first_, end in zip(cuts[reach].tolist(), np.append(cuts[1:], len(at))[reach].tolist()):
+                group = slice(first_, end)
+                item = items[first_]
                 tiles = longest_tiles(at_doc[group], at[group], n)
                 tiled = sum(t[2] for t in tiles)
                 if tiled >= min_coverage * self.lengths[item]:
-                    yield int(rows[group[0]]), self.item_ids[item], int(self.lengths[item]), tiled, len(tiles)
+                    yield int(rows[first_]), self.item_ids[item], int(self.lengths[item]), tiled, len(tiles)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
@@ -109,16 +118,25 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return reduce(DataFrame.unionByName, (
-        _block_leaks(texts, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block),
-                     min_match, min_coverage) for block in range(blocks)))
-
-
-def _block_leaks(texts: DataFrame, items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    if blocks == 1:
+        return _leaks_of(texts, _index(texts, items, min_match), min_coverage)
+    found = []
+    for block in range(blocks):
+        # neither the driver nor the workers hold more than one block
+        index = _index(texts, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), min_match)
+        found.append(staged(_leaks_of(texts, index, min_coverage), "leaks"))
+        index.destroy()
+    return reduce(DataFrame.unionByName, found)
+
+
+def _index(texts: DataFrame, items: DataFrame, min_match: int) -> Broadcast:
     rows = items.collect()
-    index = texts.sparkSession.sparkContext.broadcast(
+    return texts.sparkSession.sparkContext.broadcast(
         PassageIndex([r["item_id"] for r in rows], [r["text"] for r in rows], min_match))
 
+
+def _leaks_of(texts: DataFrame, index: Broadcast, min_coverage: float) -> DataFrame:
+
     def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, first = word_hashes(*text_bytes(batch.column(1)), PUNCTUATION)

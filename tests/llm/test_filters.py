@@ -1,9 +1,13 @@
 """Toxicity, benchmark passages, licence notices, mixing and the whole pipeline."""
 
-import pytest
+import time
+
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from geotally.llm import licenses, mixing, tiling, toxicity
+from geotally.llm.words import PUNCTUATION, text_bytes, word_hashes
 from tests.llm.helpers import docs_of, documents, odd_docs, odd_texts, prose
 
 
@@ -40,6 +44,15 @@ def test_benchmark_passages(spark):
     assert tiling.without_leaks(odd_docs(spark), benchmark.limit(0)).count() == odd_docs(spark).count()
 
 
+def test_an_opening_that_many_items_share():
+    opening = prose(7, 12)
+    index = tiling.PassageIndex(list(range(20_001)), [f"{opening} q{i} {prose(i, 20)}" for i in range(20_000)] + [opening], 5)
+    words, first = word_hashes(*text_bytes(pa.array([f"{prose(30_000, 30)} {opening} {prose(30_001, 30)}"] * 3)), PUNCTUATION)
+    start = time.monotonic()
+    assert list(index.leaks(words, first, 0.8)) == [(row, 20_000, 12, 12, 1) for row in range(3)]
+    assert time.monotonic() - start < 2
+
+
 def test_verbatim_benchmark_items_are_found(spark, sf001):
     items = pq.read_table(f"{sf001}/benchmark.parquet")["text"].to_pylist()
     expected = {i for i, t in documents(sf001).items() if any(x in (t or "") for x in items)}
