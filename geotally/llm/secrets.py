@@ -4,7 +4,7 @@ Strong patterns count on their own: assignments of long values, access key
 ids, and long hexadecimal strings.  Weak parts (short passwords, bare random
 strings) are reported only when an access identifier or an endpoint lies in
 the same scope, however far away, or within ``REACH`` characters.  Scopes are
-objects in braces, sections below a header, and blocks of lines between blank
+outermost objects in braces, sections below a header, and blocks of lines between blank
 lines or headers; a text of one line has no blocks.  That interval join is a
 sweep over a document's parts in text order, so it takes no pairs.
 """
@@ -29,12 +29,13 @@ PATTERNS = {
     "identifier": r"AKIA[A-Z0-9]+|(?i:user|username|user_?id|login|account|client_?id)" + VALUE + r"[^\s\"']{3,}",
     "endpoint": r"(?i:https?|ftp|ssh|jdbc:[a-z]+|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s\"']+|"
                 r"(?i:host|hostname|server|endpoint)" + VALUE + r"[^\s\"']{4,}",
-    # bounds of scopes, looked for only in texts with weak parts; objects nest up to four deep
-    "object": r"\{[^{}]*+(?:\{[^{}]*+(?:\{[^{}]*+(?:\{[^{}]*+\}[^{}]*+)*+\}[^{}]*+)*+\}[^{}]*+)*+\}",
+    # bounds of scopes, looked for only in texts with weak parts
+    "open": r"\{",
+    "close": r"\}",
     "header": r"(?m)^[ \t]*\[[^\]\n\",]+\][ \t\r]*$|^##+[ \t][^\n]*$",
     "blank": r"\n[ \t\r]*\n",
 }
-SCOPES = ["object", "header", "blank"]
+SCOPES = ["open", "close", "header", "blank"]
 STRONG = ["assign", "access", "hex"]
 #: what a match must also meet; one that fails still uses up its text
 CONDITIONS = {"assign": f"^{ASSIGNMENT}{{12,}}$"}
@@ -78,24 +79,37 @@ def text_parts(docs: DataFrame) -> DataFrame:
 def credential_spans(docs: DataFrame) -> DataFrame:
     """Strong spans, and weak ones (kind ``linked``) with a complementary part near or in their scope."""
     parts = text_parts(docs)
-    order = Window.partitionBy("doc_id", "text_hash").orderBy(
-        "start", F.when(F.col("kind").isin(SCOPES), -1).otherwise(F.col("kind_order")))
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
+    rank = F.when(F.col("kind").isin(SCOPES), -1).otherwise(F.col("kind_order"))
+    text = Window.partitionBy("doc_id", "text_hash")
+    # both frames grow from their first row, so each row costs the same
+    order, backwards = text.orderBy("start", rank), text.orderBy(F.desc("start"), rank.desc())
+    before, after = (o.rowsBetween(Window.unboundedPreceding, -1) for o in (order, backwards))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    step = F.when(F.col("kind") == "open", 1).when(F.col("kind") == "close", -1).otherwise(0)
+
+    def last_end(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("end"))).over(before)
+
+    def next_start(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("start"))).over(after)
+
     strong = F.col("kind").isin(STRONG)
     partner = F.col("kind").isin("identifier", "endpoint")
-
-    def nearest(condition: Column) -> tuple[Column, Column]:
-        return (F.max(F.when(condition, F.col("end"))).over(before),
-                F.min(F.when(condition, F.col("start"))).over(after))
-
-    (covered, covers), (left, right) = nearest(strong), nearest(partner)
-    (header, next_header), (blank, next_blank) = (nearest(F.col("kind") == k) for k in ("header", "blank"))
-    # objects don't overlap, so only the last one that begins before a part can hold it
-    opened = F.last(F.when(F.col("kind") == "object", F.struct("start", "end")), ignorenulls=True).over(before)
-    placed = parts.select("*", opened.alias("object"), header.alias("header"), next_header.alias("next_header"),
-                          blank.alias("blank"), next_blank.alias("next_blank"), covered.alias("covered"), covers.alias("covers"),
-                          left.alias("left"), right.alias("right"))
+    header, blank = F.col("kind") == "header", F.col("kind") == "blank"
+    placed = parts.withColumns({
+        "level": F.sum(step).over(so_far), "covered": last_end(strong), "left": last_end(partner),
+        "header": last_end(header), "blank": last_end(blank)})
+    placed = placed.withColumn("low_before", F.least(F.lit(0), F.min("level").over(before)))
+    placed = placed.withColumns({
+        "low_after": F.min("level").over(after), "covers": next_start(strong), "right": next_start(partner),
+        "next_header": next_start(header), "next_blank": next_start(blank)})
+    # braces without a counterpart bound nothing; the others nest to any depth
+    paired = F.when(F.col("kind") == "open", F.col("low_after") < F.col("level")).otherwise(
+        F.col("low_before") <= F.col("level"))
+    placed = placed.withColumn("depth", F.sum(F.when(paired, step).otherwise(0)).over(so_far))
+    outer = paired & (F.col("depth") == F.when(F.col("kind") == "open", 1).otherwise(0))
+    placed = placed.withColumn("object", last_end((F.col("kind") == "open") & outer)).withColumn(
+        "object_end", next_start((F.col("kind") == "close") & outer))
     apart = F.coalesce(F.col("covered") <= F.col("start"), F.lit(True)) & F.coalesce(
         F.col("covers") >= F.col("end"), F.lit(True))
     near = (F.col("start") - F.col("left") <= REACH) | (F.col("right") - F.col("end") <= REACH)
@@ -104,7 +118,7 @@ def credential_spans(docs: DataFrame) -> DataFrame:
         """Whether the scope holds a partner; a missing bound is the text's."""
         return (F.col("left") > F.coalesce(begin, F.lit(0))) | F.coalesce(F.col("right") < end, F.col("right").isNotNull())
 
-    in_object = (F.col("start") < F.col("object.end")) & shared(F.col("object.start"), F.col("object.end"))
+    in_object = (F.col("depth") > 0) & shared(F.col("object"), F.col("object_end"))
     in_section = F.col("header").isNotNull() & shared(F.col("header"), F.col("next_header"))
     in_block = F.col("lined") & shared(F.greatest("header", "blank"), F.least("next_header", "next_blank"))
     together = F.coalesce(near, F.lit(False)) | F.coalesce(in_object, F.lit(False)) | F.coalesce(
