@@ -48,6 +48,36 @@ def resume_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
                     "end_offset", F.coalesce("pending", F.lit(0)).alias("pending")))
 
 
+def commit_lag(commits: DataFrame, records: DataFrame, chunk: int = 1 << 16) -> DataFrame:
+    """How many records each commit left unread, and how long the oldest had waited.
+
+    Unread are the records of the commit's partition from ``next_offset`` on
+    that had arrived by ``committed_at``.  Chunks of ``chunk`` offsets that
+    were unread as a whole count by their totals; single records are only
+    compared in chunks that the commit's position or time cuts.
+    """
+    key = ["consumer", "topic", "partition", "committed_at", "next_offset"]
+    commits = commits.select(*key).distinct()
+    records = records.select("topic", "partition", "offset", "timestamp",
+                             F.floor(F.col("offset") / chunk).alias("chunk"))
+    chunks = records.groupBy("topic", "partition", "chunk").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last"), F.count(F.lit(1)).alias("unread"),
+        F.min("timestamp").alias("oldest"), F.max("timestamp").alias("newest"))
+    reached = commits.join(chunks, ["topic", "partition"]).where(
+        (F.col("last") >= F.col("next_offset")) & (F.col("oldest") <= F.col("committed_at")))
+    whole = (F.col("first") >= F.col("next_offset")) & (F.col("newest") <= F.col("committed_at"))
+    single = (reached.where(~whole).select(*key, "chunk")
+              .join(records, ["topic", "partition", "chunk"])
+              .where((F.col("offset") >= F.col("next_offset")) & (F.col("timestamp") <= F.col("committed_at")))
+              .groupBy(*key).agg(F.count(F.lit(1)).alias("unread"), F.min("timestamp").alias("oldest")))
+    unread = (reached.where(whole).select(*key, "unread", "oldest").unionByName(single)
+              .groupBy(*key).agg(F.sum("unread").alias("unread"), F.min("oldest").alias("oldest")))
+    waited = (F.unix_micros("committed_at") - F.unix_micros("oldest")) / 1e6
+    return commits.join(unread, key, "left").select(
+        *key, F.coalesce("unread", F.lit(0)).cast("bigint").alias("unread"),
+        F.coalesce(waited, F.lit(0.0)).alias("behind_seconds"))
+
+
 def record_index(records: DataFrame, keys: list[str], order_col: str = "offset",
                  chunk: int = 1 << 20) -> DataFrame:
     """Number records 0, 1, 2, ... in (``keys``, ``order_col``) order.

@@ -216,6 +216,24 @@ FROM positions p
 """
 
 
+def consumer_lag_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each consumer was behind at each of its commits, in records and seconds."""
+    commits = read_table(spark, tables_dir, "offset_commits")
+    return offsets.commit_lag(commits, records(spark, tables_dir))
+
+
+CONSUMER_LAG_TIMELINE_SQL = """
+WITH commits AS (
+  SELECT DISTINCT consumer, topic, "partition", committed_at, next_offset FROM offset_commits)
+SELECT c.consumer, c.topic, c."partition", c.committed_at, c.next_offset, count(m."offset") AS unread,
+       coalesce(max(epoch_us(c.committed_at) - epoch_us(m."timestamp")) / 1e6, 0) AS behind_seconds
+FROM commits c LEFT JOIN checkin_messages m
+  ON m.topic = c.topic AND m."partition" = c."partition"
+ AND m."offset" >= c.next_offset AND m."timestamp" <= c.committed_at
+GROUP BY ALL
+"""
+
+
 def paced_ingest(spark: SparkSession, tables_dir: str, max_per_batch: int = 1) -> DataFrame:
     """Stamped-topic records assigned to micro-batches of at most N records."""
     recs = records(spark, tables_dir).where(F.col("topic") == STAMPED_TOPIC)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from geotally.operators import metrics
 from geotally.operators.messages import parse_lenient
 from geotally.plans import checkins, messages
+from tests.helpers import assert_frames_equal, duckdb_frame
 
 SCALES = ["sf001", "odd"]
 
@@ -194,3 +195,18 @@ def test_reports_at_the_largest_scale(spark, query, sql):
     from tests.helpers import assert_frames_equal, duckdb_frame
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     assert_frames_equal(query(spark, tables_dir).toPandas(), duckdb_frame(sql, tables_dir))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_consumer_lag_matches_sql(spark, request, scale):
+    d = request.getfixturevalue(scale)
+    expected = duckdb_frame(messages.CONSUMER_LAG_TIMELINE_SQL, d)
+    assert (expected.unread > 0).any()
+    assert_frames_equal(messages.consumer_lag_timeline(spark, d).toPandas(), expected)
+
+
+def test_consumer_lag_does_not_depend_on_chunks(spark, sf001):
+    from geotally.operators.offsets import commit_lag
+    commits, records = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("offset_commits", "checkin_messages"))
+    small, large = (sorted(map(tuple, commit_lag(commits, records, n).collect())) for n in (64, 1 << 30))
+    assert small == large
