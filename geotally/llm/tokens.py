@@ -17,7 +17,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from geotally.llm.staging import read_table
 
@@ -59,12 +60,17 @@ class TokenCounter:
         self.merged = np.array([vocab[a + b] for a, b in merges], dtype=np.int64)
         self.normalize = Tokenizer.from_str(definition).normalizer.normalize_str
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(split["pattern"]["Regex"]).findall
+        self.ascii_words = regex.compile(split["pattern"]["Regex"]).findall
+        self.split = Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"]).pre_tokenize_str
         added = [regex.escape(t["content"]) for t in spec["added_tokens"]]
         self.added = regex.compile("|".join(added)) if added else None
         self.index: dict[str, int] = {}
         self.counts = np.zeros(0, dtype=np.int64)
 
+    def words(self, text: str) -> list[str]:
+        """Pre-tokens; the library itself says which rare characters are letters."""
+        return self.ascii_words(text) if text.isascii() else [w for w, _ in self.split(text)]
+
     def count(self, texts: list[str | None]) -> np.ndarray:
         """Tokens of each text; null and empty texts have none."""
         if len(self.index) > REMEMBERED:
