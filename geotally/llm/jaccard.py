@@ -16,6 +16,9 @@ compared with the one that is in most groups, as the original of near copies
 is; after that only members in different components are compared with each
 other.  So no link between components is
 missed, and groups of near copies don't expand into all pairs.
+
+A word that very many sets share is known from a sample of the sets.  Its group
+is dealt to all tasks, as it needs no single task to see it whole.
 """
 
 from __future__ import annotations
@@ -34,8 +37,13 @@ from geotally.llm.screen import split_by_partner
 from geotally.llm.staging import read_table, staged
 from geotally.llm.words import mixed, shingle_sets
 
-#: sketch words of a set that take part in the join
-JOINED = 64
+#: one in so many sets is searched for words that very many sets share
+SAMPLED = 64
+#: a word is hot when at least so many sets of the sample have it, and one in ``HOT_SHARE`` of them
+HOT_SETS = 16
+HOT_SHARE = 1000
+#: hot words that are split, the most frequent first; further ones have a task each, as all others
+HOT_WORDS = 10_000
 #: partners of one set that are compared in one task's group
 PARTNERS = 2000
 #: members of a candidate group whose pairs are tested at once; larger groups are cut into blocks
@@ -44,10 +52,17 @@ BLOCK = 2000
 
 @dataclass(frozen=True)
 class Similarity:
-    """Sets link when ``100 * intersection >= percent * union`` of ``words``-word shingles."""
+    """Sets link when ``100 * intersection >= percent * union`` of ``words``-word shingles.
+
+    All sketch words of a set take part in the join, so no link is missed.  With
+    ``joined`` set, at most so many do: long texts then cost less, and as each word is
+    equal in linked sets with a probability of at least 0.36, 64 words miss about one
+    link in 10^12.
+    """
 
     words: int = 5
     percent: int = 80
+    joined: int | None = None
 
     @cached_property
     def bands(self) -> list[int]:
@@ -77,15 +92,14 @@ def set_key(shingles: np.ndarray) -> int:
     return int((mixed(shingles).sum() ^ np.bitwise_xor.reduce(shingles)).view(np.int64)) if len(shingles) else 0
 
 
-def sketch(shingles: np.ndarray, band: int, words: int, spare: int) -> np.ndarray:
-    """The band's sketch words that can join.
+def sketch(shingles: np.ndarray, band: int, words: int, spare: int, joined: int) -> np.ndarray:
+    """Those of the band's first ``joined`` sketch words that can join.
 
     Words of fewer than two shingles are weak: many unrelated sets share them.
     Two sets with at most ``spare`` weak words have an equal strong word too,
     so weak words are needed only between sets that both have more.
     """
     place = (shingles % np.uint64(words)).astype(np.int64)
-    joined = min(words, JOINED)
     shingles, place = shingles[place < joined], place[place < joined]
     parity = np.zeros(joined, dtype=np.uint64)
     np.bitwise_xor.at(parity, place, shingles)
@@ -94,53 +108,80 @@ def sketch(shingles: np.ndarray, band: int, words: int, spare: int) -> np.ndarra
     return tagged[strong] if words > joined or words - strong.sum() <= spare else tagged
 
 
+def set_words(shingles: np.ndarray, like: Similarity) -> np.ndarray:
+    """The joinable sketch words of a set, in its own size band and the next."""
+    found = [np.zeros(0, np.uint64)]
+    if len(shingles):
+        own = int(np.searchsorted(like.bands, len(shingles), side="right")) - 1
+        for band in (own, own + 1):
+            size, spare = like.sketch_size(band)
+            if size and 100 * len(shingles) >= like.percent * like.bands[band]:
+                found.append(sketch(shingles, band, size, spare, min(size, like.joined or size)))
+    return np.concatenate(found).view(np.int64)
+
+
 def _pass(docs: DataFrame, function, schema: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(function, schema)
 
 
 def shingle_profiles(docs: DataFrame, like: Similarity) -> DataFrame:
-    """``doc_id, n_shingles, node`` of each row; equal sets have equal nodes."""
+    """``doc_id, n_shingles, node, sample`` of each row; equal sets have equal nodes.
+
+    ``sample`` holds the sketch words of one set in ``SAMPLED`` and is null for all others.
+    """
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, samples = [], [], []
             for shingles in shingle_sets(batch.column(1), like.words):
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles))
+                samples.append(set_words(shingles, like) if keys[-1] % SAMPLED == 0 else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                names=["doc_id", "n_shingles", "node"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 pa.array(samples, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "node", "sample"])
+
+    return _pass(docs, profiles, "doc_id long, n_shingles long, node long, sample array<long>")
 
-    return _pass(docs, profiles, "doc_id long, n_shingles long, node long")
+
+def hot_words(profiles: DataFrame) -> list[int]:
+    """Sketch words that a large share of all distinct sets have; at most ``HOT_WORDS``."""
+    sample = profiles.where("sample is not null and doc_id is not null").groupBy("node").agg(
+        F.any_value("sample").alias("sample"))
+    least = max(HOT_SETS, sample.count() // HOT_SHARE)
+    counts = sample.select(F.explode("sample").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return [r["word"] for r in counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(HOT_WORDS).collect()]
 
 
 def sketch_words(docs: DataFrame, like: Similarity) -> DataFrame:
     """``word, node``: the joinable sketch words of each distinct set (once per task)."""
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, found, nodes = set(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            seen, found, nodes = set(), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for shingles in shingle_sets(batch.column(1), like.words):
                 key = set_key(shingles)
                 if not len(shingles) or key in seen:
                     continue
                 seen.add(key)
-                own = int(np.searchsorted(like.bands, len(shingles), side="right")) - 1
-                for band in (own, own + 1):
-                    size, spare = like.sketch_size(band)
-                    if size and 100 * len(shingles) >= like.percent * like.bands[band]:
-                        found.append(sketch(shingles, band, size, spare))
-                        nodes.append(np.full(len(found[-1]), key))
+                found.append(set_words(shingles, like))
+                nodes.append(np.full(len(found[-1]), key))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(nodes))],
+                [pa.array(np.concatenate(found)), pa.array(np.concatenate(nodes))],
                 names=["word", "node"])
 
     return _pass(docs.where("doc_id is not null"), words, "word long, node long")
 
 
-def candidate_groups(words: DataFrame) -> DataFrame:
+def candidate_groups(words: DataFrame, hot: list[int]) -> DataFrame:
     """``grp, node``: the sets that share a sketch word, equal groups once per task.
 
     Words arrive sorted, so a task holds one batch and one unfinished group.
+    The sets of ``hot`` words are dealt to all tasks.
     """
+    split = np.array(sorted(hot), dtype=np.int64)
+    # one expression in text, as thousands of single literals are slow to build
+    dealt = F.when(F.expr(f"word in ({', '.join(f'{w}L' for w in hot)})"), F.xxhash64("node")).otherwise(
+        F.col("word")) if hot else F.col("word")
+
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         word, node = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -153,26 +194,30 @@ def candidate_groups(words: DataFrame) -> DataFrame:
             word, node = (np.concatenate(x) for x in zip(*waiting))
             open_from = int(np.searchsorted(word, word[-1]))
             waiting = [(word[open_from:], node[open_from:])]
-            yield _shared(word[:open_from], node[:open_from], seen)
+            yield _shared(word[:open_from], node[:open_from], seen, split)
         if waiting:
-            yield _shared(*(np.concatenate(x) for x in zip(*waiting)), seen)
+            yield _shared(*(np.concatenate(x) for x in zip(*waiting)), seen, split)
 
-    return words.repartition("word").sortWithinPartitions("word", "node").mapInArrow(
+    return words.repartition(dealt).sortWithinPartitions("word", "node").mapInArrow(
         groups, "grp long, node long")
 
 
-def _shared(word: np.ndarray, node: np.ndarray, seen: set[int]) -> pa.RecordBatch:
+def _shared(word: np.ndarray, node: np.ndarray, seen: set[int], split: np.ndarray) -> pa.RecordBatch:
     new = np.ones(len(word), dtype=bool)
     new[1:] = (word[1:] != word[:-1]) | (node[1:] != node[:-1])
     word, node = word[new], node[new]
     first = np.flatnonzero(np.append(True, word[1:] != word[:-1])) if len(word) else np.zeros(0, np.int64)
     count = np.diff(np.append(first, len(word)))
-    first, count = first[count > 1], count[count > 1]
+    parts = np.isin(word[first], split)
+    shared = (count > 1) | parts
+    first, count, parts = first[shared], count[shared], parts[shared]
     member = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
     nodes = node[member]
     starts = np.cumsum(count) - count
     # groups with the same members say the same
     names = np.add.reduceat(mixed(nodes.view(np.uint64)), starts).view(np.int64) if len(starts) else starts
+    # but a task sees only a part of a split group, which goes by its word
+    names = np.where(parts, word[first], names)
     if len(seen) > 1_000_000:
         seen.clear()
     fresh = np.zeros(len(names), dtype=bool)
@@ -332,7 +377,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFra
 
 def similar_sets(docs: DataFrame, profiles: DataFrame, like: Similarity) -> DataFrame:
     """Links ``a, b`` between distinct sets that yield the components of all links."""
-    groups = staged(candidate_groups(sketch_words(docs, like)).distinct(), "groups")
+    groups = staged(candidate_groups(sketch_words(docs, like), hot_words(profiles)).distinct(), "groups")
     chosen = profiles.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("chosen"))
     chosen = staged(chosen.join(groups.select("node").distinct(), "node").select("chosen"), "chosen")
     # a few sets more than needed, but no text is shuffled to find them

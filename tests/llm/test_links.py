@@ -68,6 +68,30 @@ def test_groups_larger_than_a_block(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == expected_groups(texts, 4, 85)
 
 
+def test_words_of_very_many_sets_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SAMPLED", 1)
+    text = prose(4, 500)
+    texts = [edited(text, k, k % 12) for k in range(90)] + [prose(k, 40) for k in range(20)]
+    docs, like = docs_of(spark, texts), jaccard.Similarity(4, 85)
+    hot = jaccard.hot_words(jaccard.shingle_profiles(docs, like))
+    assert hot and jaccard.hot_words(jaccard.shingle_profiles(docs.where("doc_id >= 90"), like)) == []
+    words = jaccard.sketch_words(docs, like)
+    groups = {}
+    for r in jaccard.candidate_groups(words, hot).collect():
+        groups.setdefault(r["grp"], set()).add(r["node"])
+    for word in hot[:20]:
+        assert groups[word] == {r["node"] for r in words.where(words["word"] == word).collect()}
+    got = jaccard.near_copy_groups(docs, like)
+    assert sorted(map(tuple, got.collect())) == expected_groups(texts, 4, 85)
+
+
+def test_long_texts_may_join_by_fewer_words(spark):
+    texts = [edited(prose(5, 3000), k, 20 * k) for k in range(12)]
+    for joined in (None, 64):
+        got = jaccard.near_copy_groups(docs_of(spark, texts), jaccard.Similarity(4, 85, joined))
+        assert sorted(map(tuple, got.collect())) == expected_groups(texts, 4, 85)
+
+
 def test_similar_documents_odd_rows(spark):
     odd = odd_docs(spark)
     assert jaccard.near_copy_groups(odd).count() == odd.count()
