@@ -7,7 +7,9 @@ exact cosine.  A pair counts only in the first leaf that both share, so link
 counts are summed without a table of pairs, and each leaf passes on only a
 spanning forest of its links.
 
-The trees are fitted on at most ``SAMPLE`` vectors; all vectors are routed.
+The top levels of the trees are fitted on at most ``SAMPLE`` vectors.  In larger
+tables each branch below them is fitted in a task of its own, on a fixed share of
+all vectors, so the leaves multiply with the table.  All vectors are routed.
 """
 
 from __future__ import annotations
@@ -28,6 +30,12 @@ MIN_COSINE = 0.93
 TREES = 6
 SAMPLE = 20_000
 LEAF = 2000
+#: levels that the sample can fit
+TOP_LEVELS = 10
+#: levels of the largest trees, whose thresholds take 100 MB in all; beyond two billion vectors leaves grow
+MAX_LEVELS = 20
+#: vectors of each leaf that its branch is fitted on
+FITTED = 64
 #: vectors of one leaf and label that are compared at once; more are cut into blocks
 BLOCK = 4000
 SEED = 7
@@ -43,25 +51,36 @@ class Tree:
 
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int, min_cosine: float, rng: np.random.Generator) -> Tree:
+        """A tree of ``depth`` levels, of which the first ``TOP_LEVELS`` are split."""
         directions = rng.normal(size=(max(1, depth), sample.shape[1]))
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
         # half the typical distance of a barely linked pair along a random direction
         spill = 0.5 * np.sqrt((2 - 2 * min_cosine) / sample.shape[1])
-        thresholds = np.full(2 << depth, np.nan)
-        inside = {1: sample}
-        for level in range(depth):
-            for node in range(1 << level, 2 << level):
-                rows = inside.pop(node, sample[:0])
-                if len(rows) < 16:
-                    continue
-                at = rows @ directions[level]
-                cut = float(np.median(at))
-                # a clump that would go to both sides stays together
-                if np.mean(np.abs(at - cut) <= spill) > 0.5:
-                    continue
-                thresholds[node] = cut
-                inside[2 * node], inside[2 * node + 1] = rows[at < cut + spill], rows[at > cut - spill]
-        return cls(directions, thresholds, spill)
+        tree = cls(directions, np.full(2 << depth, np.nan), spill)
+        tree.graft(1, tree.medians(sample, 0, min(depth, TOP_LEVELS)))
+        return tree
+
+    def medians(self, rows: np.ndarray, top: int, depth: int) -> np.ndarray:
+        """Thresholds, in heap order, of a branch that holds ``rows`` and covers the levels ``top`` to ``depth``."""
+        thresholds = np.full(1 << (depth - top), np.nan)
+        inside = {1: rows}
+        for node in range(1, len(thresholds)):
+            rows = inside.pop(node, rows[:0])
+            if len(rows) < 16:
+                continue
+            at = rows @ self.directions[top + node.bit_length() - 1]
+            cut = float(np.median(at))
+            # a clump that would go to both sides stays together
+            if np.mean(np.abs(at - cut) <= self.spill) > 0.5:
+                continue
+            thresholds[node] = cut
+            inside[2 * node], inside[2 * node + 1] = rows[at < cut + self.spill], rows[at > cut - self.spill]
+        return thresholds
+
+    def graft(self, root: int, thresholds: np.ndarray) -> None:
+        """Put a branch's thresholds below the node ``root``."""
+        for level in range(len(thresholds).bit_length() - 1):
+            self.thresholds[root << level:(root + 1) << level] = thresholds[1 << level:2 << level]
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(row, leaf)`` for each leaf that each vector reaches."""
@@ -94,18 +113,44 @@ def comparable(embedding: Column) -> Column:
 
 
 def fit_forest(nodes: DataFrame, min_cosine: float, trees: int = TREES) -> dict[int, list[Tree]]:
-    """Trees for each vector length in a sample of the vectors."""
+    """Trees for each vector length in a sample of the vectors, grown to leaves of some ``LEAF`` vectors."""
     total = nodes.count()
     rows = nodes.select("dims", "embedding").orderBy(F.xxhash64("node")).limit(SAMPLE).toArrow()
-    depth = max(0, int(np.ceil(np.log2(max(1, total) / LEAF))))
+    depth = min(MAX_LEVELS, max(0, int(np.ceil(np.log2(max(1, total) / LEAF)))))
     forest = {}
     for dims in np.unique(rows["dims"].to_numpy()).tolist():
         sample = _matrix(rows.filter(pc.equal(rows["dims"], dims))["embedding"].combine_chunks())
         rng = np.random.default_rng(SEED)
         forest[dims] = [Tree.fit(sample, depth, min_cosine, rng) for _ in range(trees)]
+    if depth > TOP_LEVELS:
+        for branch in lower_branches(nodes, forest, depth).toLocalIterator():
+            forest[branch["dims"]][branch["leaf"] >> 40].graft(
+                branch["leaf"] & ((1 << 40) - 1), np.array(branch["thresholds"]))
     return forest
 
 
+def lower_branches(nodes: DataFrame, forest: dict[int, list[Tree]], depth: int) -> DataFrame:
+    """``dims, leaf, thresholds`` of the branch below each leaf on the last of the top levels."""
+    fitted = nodes.where(F.pmod(F.xxhash64(F.lit(SEED), "node"), F.lit(max(1, LEAF // FITTED))) == 0)
+    shared = nodes.sparkSession.sparkContext.broadcast(
+        {dims: [Tree(t.directions, t.thresholds[:2 << TOP_LEVELS], t.spill) for t in trees]
+         for dims, trees in forest.items()})
+    tops = {dims: [Tree(t.directions[:TOP_LEVELS], t.thresholds[:2 << TOP_LEVELS], t.spill) for t in trees]
+            for dims, trees in forest.items()}
+
+    def branch(rows: pa.Table) -> pa.Table:
+        dims, leaf = rows["dims"][0].as_py(), rows["leaf"][0].as_py()
+        tree = shared.value[dims][leaf >> 40]
+        thresholds = tree.medians(_matrix(rows["embedding"].combine_chunks()), TOP_LEVELS, depth)
+        return pa.table({"dims": pa.array([dims], pa.int32()), "leaf": pa.array([leaf], pa.int64()),
+                         "thresholds": pa.array([thresholds.tolist()], pa.list_(pa.float64()))})
+
+    # a leaf further up is a clump, which no branch would part
+    last = F.col("leaf").bitwiseAND((1 << 40) - 1) >= 1 << TOP_LEVELS
+    return routed(fitted.select("node", "dims", "embedding"), tops).where(last).groupBy("dims", "leaf").applyInArrow(
+        branch, "dims int, leaf long, thresholds array<double>")
+
+
 def routed(nodes: DataFrame, forest: dict[int, list[Tree]]) -> DataFrame:
     """``nodes`` once for each leaf, with ``leaf`` and all ``leaves`` of the vector."""
     shared = nodes.sparkSession.sparkContext.broadcast(forest)

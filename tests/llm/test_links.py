@@ -150,6 +150,38 @@ def test_embeddings_match_brute_force(spark, sf001):
     assert got == {r[0]: (degree[i], rows[label[i]][0], label[i] == i) for i, r in enumerate(rows)}
 
 
+def test_deep_trees_find_links_and_keep_leaves_small(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LEAF", 40)
+    monkeypatch.setattr(embeddings, "FITTED", 20)
+    monkeypatch.setattr(embeddings, "TOP_LEVELS", 3)
+    rng = np.random.default_rng(8)
+    # pairs around the threshold, and one cluster that cuts go through
+    base = rng.normal(size=(1200, 64))
+    near = base + rng.normal(size=base.shape) * rng.uniform(0, 0.4, (1200, 1))
+    cluster = rng.normal(size=64) + rng.normal(size=(300, 64)) * 0.3
+    vectors = np.concatenate([base, near, cluster]).astype(np.float32)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    degree = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = np.zeros(len(rows), int)
+    for r in embeddings.near_copies(df).collect():
+        found[r["vec_id"]] = r["n_links"]
+    assert (found <= degree).all()
+    assert found[:2400].sum() >= 0.9 * degree[:2400].sum() and found[2400:].sum() >= 0.9 * degree[2400:].sum()
+
+    nodes = df.selectExpr("vec_id as node", "size(embedding) as dims", "embedding")
+    [trees] = embeddings.fit_forest(nodes, 0.93).values()
+    for tree in trees:
+        row, leaf = tree.leaves(unit[:2400])
+        assert leaf.max() >= 1 << 6 and np.bincount(leaf).max() < 400
+
+
+def test_embeddings_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    assert embeddings.near_copies(empty).count() == 0
+
+
 def test_shingle_sizes_of_real_texts(spark, sf001):
     texts = documents(sf001)
     got = {r["doc_id"]: r["n_shingles"] for r in jaccard.similar_documents(spark, sf001).collect()}
