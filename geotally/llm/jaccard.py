@@ -54,15 +54,15 @@ BLOCK = 2000
 class Similarity:
     """Sets link when ``100 * intersection >= percent * union`` of ``words``-word shingles.
 
-    All sketch words of a set take part in the join, so no link is missed.  With
-    ``joined`` set, at most so many do: long texts then cost less, and as each word is
-    equal in linked sets with a probability of at least 0.36, 64 words miss about one
-    link in 10^12.
+    At most ``joined`` sketch words of a set take part in the join.  Each is equal in
+    linked sets with a probability of at least 0.36, so 64 miss about one link in 10^12,
+    and only between long texts; with ``None`` all words join, and none can be missed.
+    That shuffles about twice as much.
     """
 
     words: int = 5
     percent: int = 80
-    joined: int | None = None
+    joined: int | None = 64
 
     @cached_property
     def bands(self) -> list[int]:
