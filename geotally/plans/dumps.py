@@ -11,6 +11,7 @@ from geotally.operators.messages import cast_numbers as typed_numbers
 from geotally.plans.publish import load_exports, publish_lines, replay_values
 from geotally.schema import PLAIN_TOPIC, STAMPED_TOPIC
 from geotally.session import new_work_dir, use_utc
+from geotally.sinks.tables import read_per_file
 from geotally.tables import read_table
 
 
@@ -37,7 +38,7 @@ def load_dump_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "load-exports")
     lines = dump(spark, tables_dir)
     load_exports(lines, f"{work}/checkins", f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/checkins").select(csv_lines.valid_csv(lines).columns)
+    return read_per_file(spark, f"{work}/checkins", csv_lines.valid_csv(lines).schema)
 
 
 def quarantined_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,13 +16,14 @@ from geotally.sinks.topic import write_topic
 def load_exports(dump: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Load export lines: passing rows to the check-in table, failing lines
     with file, line number and reason to the quarantine table.  Rows are
-    written per source file, so a rerun over the same files replaces them."""
+    written per source file, so a rerun over the same files replaces them in
+    both tables, also where a corrected file has no failing lines left."""
     checked = csv_lines.validate_csv(dump).persist()
     try:
         write_per_file(checked.where(F.col("reason").isNull()).drop("line", "reason"),
-                       table_path)
+                       table_path, dump)
         write_per_file(checked.where(F.col("reason").isNotNull())
-                       .select("file_path", "line_number", "line", "reason"), quarantine_path)
+                       .select("file_path", "line_number", "line", "reason"), quarantine_path, dump)
     finally:
         checked.unpersist()
 

@@ -11,6 +11,7 @@ from geotally.functions.text import decode_utf8
 from geotally.operators import csv_lines
 from geotally.plans import publish
 from geotally.sinks.keyed import read_keyed, write_keyed
+from geotally.sinks.tables import read_per_file
 from geotally.sources.files import read_export_files
 from geotally.sources.topic import read_topic, stream_topic
 from geotally.streaming.runner import run_to_end
@@ -62,6 +63,24 @@ def test_load_exports_rerun_replaces(spark, sf001, tmp_path):
     assert set(bad.columns) == {"file_path", "line_number", "line", "reason"}
 
 
+def test_a_corrected_export_loses_its_old_rejects(spark, tmp_path):
+    table, quarantine = str(tmp_path / "checkins"), str(tmp_path / "quarantine")
+    # made-up export lines
+    good, bad = "1,2025-10-17T01:48:53.000Z,39.7,-104.9,88c46bf20db295831bd2d1718ad7e6f5,10", "nothing"
+
+    def load(*rows):
+        dump = spark.createDataFrame([(f, 2, line) for f, line in rows], "file_path string, line_number long, line string")
+        publish.load_exports(dump, table, quarantine)
+        checked = csv_lines.validate_csv(dump)
+        return [sorted(r["file_path"] for r in read_per_file(spark, path, schema).collect()) for path, schema in (
+            (table, csv_lines.valid_csv(dump).schema),
+            (quarantine, checked.select("file_path", "line_number", "line", "reason").schema))]
+
+    assert load(("a.csv", bad)) == [[], ["a.csv"]]
+    assert load(("a.csv", good), ("b.csv", bad)) == [["a.csv"], ["b.csv"]]
+    assert load(("b.csv", good)) == [["a.csv", "b.csv"], []]
+
+
 def test_replay_to_topic_reads_back(spark, sf001, tmp_path):
     dump = spark.read.parquet(f"{sf001}/dump_lines.parquet")
     topic_path = str(tmp_path / "topic")
