@@ -33,16 +33,16 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
 def place_positions(checkins: DataFrame) -> DataFrame:
     """Each place at the median latitude and the median longitude of its check-ins.
 
-    Values are counted before they are sorted, so a place with very many
-    check-ins needs no more than its different values.
+    Equal positions are counted before they are sorted, so a place with very
+    many check-ins needs no more than its different positions.  One sort
+    serves both sums, which halves the memory of a task.
     """
-    values = on_the_map(checkins).select("location_id", F.explode(F.array(
-        F.struct(F.lit("latitude").alias("axis"), F.col("latitude").alias("value")),
-        F.struct(F.lit("longitude").alias("axis"), F.col("longitude").alias("value")))).alias("v"))
-    counts = values.groupBy("location_id", "v.axis", "v.value").agg(F.count(F.lit(1)).alias("n"))
-    axis = Window.partitionBy("location_id", "axis")
-    places = counts.select("location_id", "axis", "value", "n", F.sum("n").over(axis).alias("total"),
-                           F.sum("n").over(axis.orderBy("value")).alias("upto"))
+    counts = on_the_map(checkins).groupBy("location_id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
+    values = counts.select("location_id", "n", F.posexplode(F.array("latitude", "longitude")).alias("axis", "value"))
+    rising = Window.partitionBy("location_id", "axis").orderBy("value")
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    places = values.select("location_id", "axis", "value", "n", F.sum("n").over(rising.rowsBetween(start, end)).alias("total"),
+                           F.sum("n").over(rising.rowsBetween(start, Window.currentRow)).alias("upto"))
 
     def holds(position: Column) -> Column:
         return ((F.col("upto") >= position) & (F.col("upto") - F.col("n") < position)).cast("int")
@@ -50,7 +50,7 @@ def place_positions(checkins: DataFrame) -> DataFrame:
     # the two middle positions; the same one twice when the number is odd
     middle = (holds(F.floor((F.col("total") + 1) / 2)) + holds(F.floor(F.col("total") / 2) + 1)) / 2
     return places.groupBy("location_id").agg(*[
-        F.sum(F.when(F.col("axis") == a, F.col("value") * middle)).alias(a) for a in ("latitude", "longitude")])
+        F.sum(F.when(F.col("axis") == i, F.col("value") * middle)).alias(a) for i, a in enumerate(("latitude", "longitude"))])
 
 
 def nearby_pairs(places: DataFrame, limit_km: float = 5.0) -> DataFrame:

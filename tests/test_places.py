@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import statistics
 
 import pyarrow.parquet as pq
 import pytest
@@ -45,6 +46,17 @@ def test_neighbours_across_cells_poles_and_the_date_line(spark, limit):
     assert all(abs(got[k] - want[k]) < 1e-3 for k in want)
 
 
+def test_places_lie_at_the_medians_after_one_sort(spark):
+    rng = random.Random(2)
+    # made-up check-ins on few coordinates, so that values repeat with different partners
+    rows = [(f"p{rng.randrange(9)}", float(rng.randrange(4)), float(rng.randrange(-3, 3))) for _ in range(200)]
+    found = places.place_positions(spark.createDataFrame(rows, "location_id string, latitude double, longitude double"))
+    assert {tuple(r) for r in found.collect()} == {
+        (p, *(statistics.median(r[i] for r in rows if r[0] == p) for i in (1, 2))) for p in {r[0] for r in rows}}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
+
+
 def test_scores_do_not_depend_on_how_checkins_are_split(spark, sf001, tmp_path):
     checkins = spark.read.parquet(f"{sf001}/checkin_events.parquet")
     for third in range(3):
