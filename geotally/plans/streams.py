@@ -111,17 +111,30 @@ def ingest_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "location_id", "time_spent", "time_stamp")
 
 
-def arrive_in_steps(records: DataFrame, folder: str, steps: int) -> None:
-    """Write topic records as files that follow each other in time of arrival."""
-    first, last = records.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
-    span = ((last or 0) - (first or 0)) // steps + 1
+def arrive_in_steps(records: DataFrame, folder: str, steps: int, file_records: int = 500_000) -> int:
+    """Write topic records as files that follow each other in time of arrival.
+
+    Returns the number of files of a step.  It is the same for all steps, so
+    that a stream can take them one by one, and grows with the fullest step.
+    Spark writes no file without rows, so each begins with a row that has no topic.
+    """
+    arrival = F.unix_micros("timestamp")
+    first, last = (micros or 0 for micros in records.agg(F.min(arrival), F.max(arrival)).first())
+    span = (last - first) // steps + 1
+    fullest = records.groupBy(F.floor((arrival - first) / span)).count().agg(F.max("count")).first()[0] or 0
+    files = max(1, -(-fullest // file_records))
+    openers = records.sparkSession.range(files).select(F.col("id").cast("int").alias("file"))
     for step in range(steps):
-        begin = (first or 0) + step * span
-        (records.where((F.unix_micros("timestamp") >= begin) & (F.unix_micros("timestamp") < begin + span))
-         .coalesce(1).write.parquet(f"{folder}/step={step:04d}"))
+        begin, end = (F.timestamp_micros(F.lit(first + s * span)) for s in (step, step + 1))
+        arrived = records.where((F.col("timestamp") >= begin) & (F.col("timestamp") < end)).withColumn(
+            "file", F.pmod(F.xxhash64("partition", "offset"), F.lit(files)).cast("int"))
+        (openers.unionByName(arrived, allowMissingColumns=True).repartitionById(files, "file").drop("file")
+         .write.parquet(f"{folder}/step={step:04d}"))
+    return files
 
 
-def late_row_revisions(spark: SparkSession, tables_dir: str, delay: str = "10 minutes", steps: int = 12) -> DataFrame:
+def late_row_revisions(spark: SparkSession, tables_dir: str, delay: str = "10 minutes", steps: int = 12,
+                       file_records: int = 500_000) -> DataFrame:
     """Windows that late check-ins revised after they were given out, and how many of their check-ins a watermark drops
 
     The stamped topic arrives in steps and goes through the visits job twice,
@@ -129,10 +142,11 @@ def late_row_revisions(spark: SparkSession, tables_dir: str, delay: str = "10 mi
     """
     use_utc(spark)
     work = new_work_dir(spark, "late-rows")
-    arrive_in_steps(read_topic(spark, STAMPED_TOPIC, path=table_path(tables_dir, "checkin_messages")), f"{work}/topic", steps)
+    records = read_topic(spark, STAMPED_TOPIC, path=table_path(tables_dir, "checkin_messages"))
+    files = arrive_in_steps(records, f"{work}/topic", steps, file_records)
     queries = []
     for name, bound in (("open", None), ("bounded", delay)):
-        topic = stream_topic(spark, STAMPED_TOPIC, path=f"{work}/topic", max_files_per_trigger=1)
+        topic = stream_topic(spark, STAMPED_TOPIC, path=f"{work}/topic", max_files_per_trigger=files)
         queries.append(tables.revise_visits(stamped_input(topic), f"{work}/{name}", f"{work}/checkpoint-{name}", bound,
                                             name=f"visits_{name}"))
     run_all(spark, queries)

@@ -80,12 +80,27 @@ def test_late_rows_revise_windows_and_a_watermark_drops_them(spark, tmp_path):
             for i, (at, place, sent) in enumerate(arrivals)]
     spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "checkin_messages.parquet"))
 
-    def report(delay):
+    def report(delay, **options):
         return {(r.location_id, (r.window_start - base).seconds): (r.num_visits, r.revisions, r.dropped_with_watermark)
-                for r in streams.late_row_revisions(spark, str(tmp_path), delay, steps=5).collect()}
+                for r in streams.late_row_revisions(spark, str(tmp_path), delay, steps=5, **options).collect()}
 
     assert report("10 minutes") == {("A", 0): (3, 1, 1), ("B", 1000): (2, 1, 0)}
     assert report("2 hours") == {("A", 0): (3, 1, 0), ("B", 1000): (2, 1, 0)}
+    assert report("10 minutes", file_records=1) == {("A", 0): (3, 1, 1), ("B", 1000): (2, 1, 0)}
+
+
+def test_steps_of_arrival_are_dealt_to_equally_many_files(spark, tmp_path):
+    # made-up records: three quarters arrive in the first step, none in the second
+    records = spark.range(4000).selectExpr(
+        "'t' as topic", "0 as partition", "id as offset", "timestamp_seconds(if(id < 3000, id % 10, 30 + id % 10)) as timestamp",
+        "0 as timestampType", "cast(null as binary) as key", "cast(cast(id as string) as binary) as value")
+    assert streams.arrive_in_steps(records, str(tmp_path), 4, file_records=1000) == 3
+    sizes = []
+    for step in range(4):
+        written = spark.read.parquet(f"{tmp_path}/step={step:04d}")
+        assert len(written.inputFiles()) == 3
+        sizes.append(written.where("topic = 't'").select("offset").distinct().count())
+    assert sizes == [3000, 0, 0, 1000]
 
 
 def test_fan_out_runs_all_results_from_parsed_topics(spark, sf001):
