@@ -6,14 +6,17 @@ dot com", national phone numbers or numbers with unusual grouping.  Boosted
 trees judge them by format and context.  Their examples have known labels:
 validated values written in other ways are the positive ones, look-alikes such
 as dates, order numbers and web sites put in the same places the negative
-ones.  Candidates above a threshold calibrated for ``MIN_PRECISION`` are added.
+ones.  All validated values of all texts give examples.  Candidates above a
+threshold calibrated for ``MIN_PRECISION`` are added.
 """
 
 from __future__ import annotations
 
 import random
 import re
+import zlib
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,8 +29,9 @@ from pyspark.sql import functions as F
 from geotally.llm.staging import read_table, staged
 
 KINDS = ["email", "ip", "card", "phone"]
-MAX_EXAMPLES = 20_000
 MIN_PRECISION = 0.98
+#: scores are told apart in steps of one part in so many
+SCORE_STEPS = 10_000
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -58,7 +62,7 @@ OTHER = re.compile(r"(?i)\b(?:order|invoice|isbn|issn|serial|ref|reference|artic
 
 SPANS = "array<struct<kind:int,start:int,end:int>>"
 CANDIDATES = "array<struct<kind:int,start:int,end:int,features:array<double>>>"
-EXAMPLES = "array<struct<label:int,features:array<double>>>"
+EXAMPLES = "checking boolean, label int, features array<double>, n long"
 
 
 def luhn(digits: str) -> bool:
@@ -171,24 +175,23 @@ def other_forms(kind: int, value: str, rng: random.Random) -> tuple[list[str], l
              f"978-{rng.randrange(10)}-{middle[:2]}-{rng.randrange(10**5, 10**6)}-{last[0]}"])
 
 
-def labelled_examples(text: str, exact: list[tuple[int, int, int]], most: int = 4) -> list[dict]:
-    """Candidates with known labels: other forms of the text's first validated values, in their places."""
-    found = []
-    for kind, start, end in exact[:most]:
+def labelled_examples(text: str, exact: list[tuple[int, int, int]]) -> Iterator[tuple[int, tuple[float, ...]]]:
+    """``label, features`` of candidates with known labels: other forms of the text's validated values, in their places."""
+    for kind, start, end in exact:
         rng = random.Random(text[start:end])
         for label, forms in zip((1, 0), other_forms(kind, text[start:end], rng)):
             for form in forms:
                 before = text[max(0, start - 40):start]
                 before = before + rng.choice(["", "", "call ", "contact: "]) if label else CONTACT.sub("", before)
                 changed = before + form + text[end:end + 40]
-                found += [{"label": label, "features": c["features"]} for c in candidate_spans(changed, exact_spans(changed))
-                          if len(before) <= c["start"] + 1 and c["end"] <= len(before) + len(form) + 1]
-    return found
+                for c in candidate_spans(changed, exact_spans(changed)):
+                    if len(before) <= c["start"] + 1 and c["end"] <= len(before) + len(form) + 1:
+                        yield label, tuple(c["features"])
 
 
-def invented_examples(n: int = 300) -> list[dict]:
-    """Examples from invented values, for texts that hold few validated ones of a kind."""
-    rng, found = random.Random(1), []
+def invented_texts(n: int = 300) -> Iterator[str]:
+    """Texts with invented values, for corpora that hold few validated ones of a kind."""
+    rng = random.Random(1)
     for _ in range(n):
         name = "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randrange(2, 10)))
         card = "".join(rng.choices("0123456789", k=15))
@@ -196,13 +199,43 @@ def invented_examples(n: int = 300) -> list[dict]:
         for value in (f"{name}@{rng.choice(['example', 'mail.example', name[::-1]])}.{rng.choice(['com', 'org', 'de', 'net'])}",
                       ".".join(str(rng.randrange(1, 256)) for _ in range(4)), card,
                       f"+{rng.randrange(1, 99)} {rng.randrange(200, 999)} {rng.randrange(200, 999)} {rng.randrange(1000, 9999)}"):
-            text = f"this is what they gave us: {value} and then more"
-            found += labelled_examples(text, exact_spans(text))
-    return found
+            yield f"this is what they gave us: {value} and then more"
+
+
+def count_examples(texts: Iterator[tuple[int | None, str]], most: int = 20_000) -> Iterator[list[tuple]]:
+    """Lists of ``checking, label, features, n``: how often each example occurs in texts with their ids.
+
+    A quarter of the examples, by hash, is for checking.  A list ends at
+    ``most`` different examples, so texts with very many values need little memory.
+    """
+    counts = Counter()
+    for doc_id, text in texts:
+        for at, (label, features) in enumerate(labelled_examples(text, exact_spans(text))):
+            counts[zlib.crc32(f"{doc_id}:{at}".encode()) % 4 == 0, label, features] += 1
+            if len(counts) == most:
+                yield [(*example, n) for example, n in counts.items()]
+                counts.clear()
+    yield [(*example, n) for example, n in counts.items()]
+
+
+def all_examples(docs: DataFrame) -> DataFrame:
+    """``checking, label, features, n`` of the examples from all texts and from the invented ones."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (row for batch in batches for found in [batch.filter(pc.match_substring_regex(batch.column(1), ANY))]
+                 for row in zip(found.column(0).to_pylist(), found.column(1).to_pylist()))
+        for rows in count_examples(texts):
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
+                                             names=["checking", "label", "features", "n"])
+
+    types = [pa.bool_(), pa.int32(), pa.list_(pa.float64()), pa.int64()]
+    invented = [row for rows in count_examples(enumerate(invented_texts())) for row in rows]
+    examples = docs.where("text is not null").select("doc_id", "text").mapInArrow(counted, EXAMPLES).unionByName(
+        docs.sparkSession.createDataFrame(invented, EXAMPLES))
+    return examples.groupBy("checking", "label", "features").agg(F.sum("n").cast("double").alias("n"))
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, exact, candidates, examples`` of the texts that may have any."""
+    """``doc_id, text_hash, exact, candidates`` of the texts that may have any."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pc.match_substring_regex(batch.column(2), ANY))
@@ -211,23 +244,22 @@ def find_spans(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1),
                 pa.array([[dict(zip(("kind", "start", "end"), s)) for s in e] for e in exact], span_type),
-                pa.array(map(candidate_spans, texts, exact), candidate_type),
-                pa.array(map(labelled_examples, texts, exact), example_type)],
-                names=["doc_id", "text_hash", "exact", "candidates", "examples"])
+                pa.array(map(candidate_spans, texts, exact), candidate_type)],
+                names=["doc_id", "text_hash", "exact", "candidates"])
 
     place = [("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]
     span_type = pa.list_(pa.struct(place))
     candidate_type = pa.list_(pa.struct([*place, ("features", pa.list_(pa.float64()))]))
-    example_type = pa.list_(pa.struct([("label", pa.int32()), ("features", pa.list_(pa.float64()))]))
     return docs.where("text is not null").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-            found, f"doc_id long, text_hash long, exact {SPANS}, candidates {CANDIDATES}, examples {EXAMPLES}")
+            found, f"doc_id long, text_hash long, exact {SPANS}, candidates {CANDIDATES}")
 
 
-def selected_candidates(found: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def selected_candidates(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, span`` of candidates that the model selects.
 
-    The examples follow a hash, a quarter of them sets the threshold.
+    The model learns from all examples of ``docs`` but those for checking, which
+    all set the threshold.  Equal examples are one row that weighs as much as they do.
     """
     rows = found.select("doc_id", "text_hash", F.explode("candidates").alias("c")).select(
         "doc_id", "text_hash", F.struct("c.kind", "c.start", "c.end").alias("span"),
@@ -235,20 +267,17 @@ def selected_candidates(found: DataFrame, max_examples: int = MAX_EXAMPLES) -> D
     none = rows.select("doc_id", "text_hash", "span")
     if none.isEmpty():
         return none
-    invented = found.sparkSession.createDataFrame([(invented_examples(),)], f"examples {EXAMPLES}")
-    drawn = found.select("doc_id", "text_hash", F.posexplode("examples").alias("at", "e")).select(
-        "e", F.xxhash64("doc_id", "text_hash", "at").alias("draw")).orderBy("draw").limit(max_examples)
-    sample = staged(drawn.unionByName(invented.select(F.posexplode("examples").alias("at", "e")).select(
-        "e", F.xxhash64("at").alias("draw"))).select(
-            F.col("e.label").alias("label"), array_to_vector("e.features").alias("features"), "draw"), "personal-examples")
-    fitting, checking = sample.where("pmod(draw, 4) <> 0"), sample.where("pmod(draw, 4) = 0")
-    trees = GBTClassifier(labelCol="label", maxIter=15, maxDepth=5, seed=1).fit(fitting.coalesce(1))
+    examples = staged(all_examples(docs).sortWithinPartitions("features", "label", "checking").select(
+        "checking", "label", array_to_vector("features").alias("features"), "n"), "personal-examples")
+    trees = GBTClassifier(labelCol="label", weightCol="n", maxIter=15, maxDepth=5, seed=1).fit(examples.where("not checking"))
 
     def scored(data: DataFrame) -> DataFrame:
-        return trees.transform(data).withColumn("score", vector_to_array("probability")[1])
+        return trees.transform(data).withColumn("score", F.floor(vector_to_array("probability")[1] * SCORE_STEPS))
 
-    down = Window.orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
-    threshold = scored(checking).select("score", F.avg("label").over(down).alias("precision")).where(
+    steps = scored(examples.where("checking")).groupBy("score").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right"))
+    down = Window.orderBy(F.desc("score"))  # over one row per step
+    threshold = steps.select("score", (F.sum("right").over(down) / F.sum("n").over(down)).alias("precision")).where(
         F.col("precision") >= MIN_PRECISION).agg(F.min("score")).first()[0]
     if threshold is None:
         return none.where("false")
@@ -262,7 +291,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     and empty texts have none; repeated rows give repeated rows.
     """
     found = staged(find_spans(docs), "pii")
-    chosen = selected_candidates(found).groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("added"))
+    chosen = selected_candidates(found, docs).groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("added"))
     distinct = found.dropDuplicates(["doc_id", "text_hash"]).select("doc_id", "text_hash", "exact").alias("e")
     spans = distinct.join(chosen.alias("a"), F.expr("e.doc_id <=> a.doc_id and e.text_hash = a.text_hash"), "left")
     spans = staged(spans.select("e.*", F.array_sort(F.array_union(
